@@ -197,8 +197,12 @@ def template_records(template_pages: DataFrame) -> DataFrame:
 
 
 def stage_templates(template_pages: DataFrame) -> DataFrame:
-    """Current record per card requirement template; the search string is stored, not run."""
-    t = template_records(template_pages).filter(F.col("id").isNotNull())
+    """Current record per card requirement template; the search string is stored, not run.
+
+    Accepts the page envelopes as delivered or the landed template records.
+    """
+    records = template_records(template_pages) if "results" in template_pages.columns else template_pages
+    t = records.filter(F.col("id").isNotNull())
     t = latest_per_key(t, ["id"], [F.col("_loaded_at").desc()])
     return t.select(
         "_loaded_at", "_partition_date",
