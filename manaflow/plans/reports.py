@@ -304,3 +304,27 @@ def combo_item_sets(staged_variants: DataFrame) -> DataFrame:
         F.filter(F.transform("combo_cards", lambda x: F.lower(F.trim(x))), lambda x: valid_token(x))
     )
     return staged_variants.select("variant_id", F.coalesce(items, F.array().cast("array<string>")).alias("items"))
+
+
+def secondary_to_primary_name_match(combo_cards: DataFrame, staged_primary: DataFrame) -> DataFrame:
+    """Link secondary cards unknown to the primary feed to primary cards by normalized name.
+
+    Candidates are the newest row per secondary card id whose ``oracleid`` is
+    NULL or absent from the staged primary cards. Primary names are grouped
+    first (count and the only id), so each candidate joins one row.
+    """
+    from manaflow.plans.approx import normalized_name
+
+    newest = latest_per_key(combo_cards, ["id"], [F.col("_loaded_at").desc()])
+    known = staged_primary.select(F.col("oracle_id").alias("oracleid"))
+    candidates = newest.join(known, "oracleid", "left_anti").select(
+        F.col("id").alias("cs_card_id"), normalized_name(F.col("name")).alias("_key")
+    )
+    primary = staged_primary.select(normalized_name(F.col("card_name")).alias("_key"), "oracle_id").groupBy("_key").agg(
+        F.count(F.lit(1)).alias("matches"), F.min("oracle_id").alias("_only")
+    )
+    out = candidates.join(primary, "_key", "left")
+    matches = F.coalesce(F.col("matches"), F.lit(0)).cast("int")
+    return out.select(
+        "cs_card_id", matches.alias("matches"), F.when(matches == 1, F.col("_only")).alias("matched_oracle_id")
+    )
