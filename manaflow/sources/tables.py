@@ -236,3 +236,13 @@ def merge_loads_in_arrival_order(spark: SparkSession, printings: DataFrame, targ
         spark.createDataFrame([(stamp,)], "_loaded_at timestamp_ntz").write.mode("append").parquet(applied_path)
         applied.add(stamp)
     return state_table.read()
+
+
+def append_load(df: DataFrame, path: str) -> DataFrame:
+    """Append one load to a snapshot table, new columns allowed.
+
+    Earlier loads' files are never rewritten; reading merges schemas, so a
+    column added by a later load reads as NULL on earlier rows.
+    """
+    land_loads(df, path)
+    return read_snapshots(df.sparkSession, path)
