@@ -208,7 +208,7 @@ def card_price_volatility_over_time(printings: DataFrame) -> DataFrame:
     )
     return per_load.groupBy("oracle_id").agg(
         F.count(F.lit(1)).cast("int").alias("priced_loads"),
-        F.avg("min_usd").cast("double").alias("mean_min_usd"),
+        F.avg(F.col("min_usd").cast("double")).alias("mean_min_usd"),
         F.stddev_samp("min_usd").cast("double").alias("stddev_min_usd"),
     )
 

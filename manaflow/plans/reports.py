@@ -44,7 +44,7 @@ def set_rarity_price_stats(price_analysis: DataFrame) -> DataFrame:
     return price_analysis.groupBy("set_name", "rarity").agg(
         F.count(F.lit(1)).alias("cards"),
         F.count(usd).alias("priced_cards"),
-        F.avg(usd).cast("double").alias("mean_usd"),
+        F.avg(usd.cast("double")).alias("mean_usd"),
         F.stddev_samp(usd).cast("double").alias("stddev_usd"),
         F.min(usd).alias("min_usd"),
         F.max(usd).alias("max_usd"),
