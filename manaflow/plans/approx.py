@@ -67,5 +67,9 @@ def nfc(s: pd.Series) -> pd.Series:
 
 
 def normalized_name(c):
-    """NFC, outer white space removed, inner runs collapsed to one space, lower-cased."""
+    """NFC, outer white space removed, inner runs collapsed to one space, lower-cased.
+
+    The NFC step runs in Python workers; callers ship the package first
+    (:func:`manaflow.session.ship_package`).
+    """
     return F.lower(F.regexp_replace(F.regexp_replace(nfc(c), r"^\s+|\s+$", ""), r"\s+", " "))

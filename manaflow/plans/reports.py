@@ -314,7 +314,9 @@ def secondary_to_primary_name_match(combo_cards: DataFrame, staged_primary: Data
     first (count and the only id), so each candidate joins one row.
     """
     from manaflow.plans.approx import normalized_name
+    from manaflow.session import ship_package
 
+    ship_package(combo_cards.sparkSession)
     newest = latest_per_key(combo_cards, ["id"], [F.col("_loaded_at").desc()])
     known = staged_primary.select(F.col("oracle_id").alias("oracleid"))
     candidates = newest.join(known, "oracleid", "left_anti").select(

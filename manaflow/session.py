@@ -45,3 +45,31 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/manaflow/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (pandas UDFs, stateful functions).
+
+    Zips the installed package once per session and registers it with
+    ``addPyFile``; Spark distributes it to every executor, as ``--py-files``
+    would at submit time.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="manaflow-py-"), "manaflow.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for folder, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))

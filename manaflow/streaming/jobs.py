@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from manaflow.operators.dedup import latest_per_key
 from manaflow.plans.reports import usd_of
+from manaflow.session import ship_package
 from manaflow.sources.landing import landing_form
 from manaflow.sources.tables import VersionedTable
 
@@ -166,6 +167,7 @@ def stream_combo_popularity(
     spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str
 ) -> DataFrame:
     """Each combo's popularity at its newest load and the change from its previous load."""
+    ship_package(spark)
     rows = read_arrivals(spark, landing_dir, schema).select("id", "_loaded_at", "popularity")
     tracked = rows.groupBy("id").applyInPandasWithState(
         track_two_newest, POPULARITY_OUT, POPULARITY_STATE, "update", GroupStateTimeout.NoTimeout
