@@ -14,7 +14,7 @@ from manaflow.sources.raw import Feeds
 
 
 def _card_features(m: Models, feeds: Feeds) -> DataFrame:
-    usage = RP.combo_card_usage(m.mart_card_combo_lookup(sort=False), m.mart_card_catalog())
+    usage = RP.combo_card_usage(m.mart_card_combo_lookup(sort=False), m.card_classes())
     # Training passes over the features many times; compute them once.
     return materialize(L.card_features(m.mart_card_catalog(), H.reprint_summary(feeds.printings), usage))
 

@@ -81,8 +81,12 @@ class Models:
     def mart_combo_analysis(self):
         return self._get("combos", lambda: M.combo_analysis(self.int_combo_enrichment()))
 
+    def card_classes(self):
+        """Card attributes with classifications, without peer statistics."""
+        return self._get("classes", lambda: M.card_classes(self.card_attributes()))
+
     def mart_card_combo_lookup(self, sort: bool = True):
-        return M.card_combo_lookup(self.mart_combo_analysis(), self.mart_card_catalog(), sort=sort)
+        return M.card_combo_lookup(self.mart_combo_analysis(), self.card_classes(), sort=sort)
 
 
 def models(spark: SparkSession, source_dir: str, as_of=I.DEFAULT_AS_OF) -> Models:

@@ -33,7 +33,7 @@ def keyword_frequency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def color_identity_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    return RP.color_identity_distribution(m.mart_card_catalog(), m.mart_combo_analysis())
+    return RP.color_identity_distribution(m.card_classes(), m.mart_combo_analysis())
 
 
 def set_release_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,12 +60,12 @@ def combo_text_search(spark: SparkSession, source_dir: str, term: str = "sacrifi
 
 def combo_card_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    return RP.combo_card_usage(m.mart_card_combo_lookup(sort=False), m.mart_card_catalog())
+    return RP.combo_card_usage(m.mart_card_combo_lookup(sort=False), m.card_classes())
 
 
 def top_combo_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    return RP.top_combo_cards(RP.combo_card_usage(m.mart_card_combo_lookup(sort=False), m.mart_card_catalog()))
+    return RP.top_combo_cards(RP.combo_card_usage(m.mart_card_combo_lookup(sort=False), m.card_classes()))
 
 
 def card_pair_cooccurrence(spark: SparkSession, source_dir: str, min_combos: int = 2) -> DataFrame:
@@ -88,7 +88,7 @@ def card_lookup_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def unmatched_combo_members(spark: SparkSession, source_dir: str) -> DataFrame:
     m = models(spark, source_dir)
-    return RP.unmatched_combo_members(m.stg_variants(), m.mart_card_catalog())
+    return RP.unmatched_combo_members(m.stg_variants(), m.card_classes())
 
 
 def price_coverage_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,11 +129,22 @@ def snapshot_changes(spark: SparkSession, source_dir: str, target: str | None =
 
 
 def printing_history_scd2(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
-    """Version table of each printing's price and commander status, stored and read back."""
-    history = H.printing_history_scd2(Feeds(spark, source_dir).printings)
-    target = target or work_dir(spark, "printing_history")
-    history.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select("id", "valid_from", "valid_to", "usd", "commander")
+    """Version table of each printing's price and commander status, kept as a stored table.
+
+    The table is built from every load but the newest, stored, and then
+    extended with the newest load by closing and opening versions, the way a
+    new load is applied; the stored result equals a rebuild over all loads.
+    """
+    from manaflow.sources.tables import VersionedTable
+
+    printings = Feeds(spark, source_dir).printings
+    newest = printings.select(F.max("_loaded_at")).first()[0]
+    table = VersionedTable(spark, target or work_dir(spark, "printing_history"))
+    earlier = printings.filter(F.col("_loaded_at") < F.lit(newest).cast("timestamp_ntz"))
+    table.write_version(H.printing_history_scd2(earlier))
+    load = H.printing_states(printings.filter(F.col("_loaded_at") == F.lit(newest).cast("timestamp_ntz")))
+    extended = table.write_version(H.extend_history(table.read(), load.select("id", "usd", "commander"), newest))
+    return extended.select("id", "valid_from", "valid_to", "usd", "commander")
 
 
 def price_history_per_printing(spark: SparkSession, source_dir: str) -> DataFrame:

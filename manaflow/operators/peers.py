@@ -50,8 +50,13 @@ def with_peer_stats(
     renamed = by_value
     for k in peers:
         renamed = renamed.withColumnRenamed(k, f"_v_{k}")
-    cond = [out[k].eqNullSafe(renamed[f"_v_{k}"]) for k in peers] + [out[value] == renamed["_peer_value"]]
-    out = out.join(renamed, cond, "left").drop(*[f"_v_{k}" for k in peers], "_peer_value")
+    # Rows without a value cannot match a per-value count; keeping them out of
+    # that join stops them from piling onto one shuffle partition.
+    priced = out.filter(F.col(value).isNotNull())
+    cond = [priced[k].eqNullSafe(renamed[f"_v_{k}"]) for k in peers] + [priced[value] == renamed["_peer_value"]]
+    priced = priced.join(renamed, cond, "left").drop(*[f"_v_{k}" for k in peers], "_peer_value")
+    unpriced = out.filter(F.col(value).isNull()).withColumn("_peer_below", F.lit(None).cast("long"))
+    out = priced.unionByName(unpriced)
     rank = F.when(
         F.col(value).isNotNull(),
         F.when(F.col("_peer_n") <= 1, F.lit(0.0)).otherwise(

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,7 +83,7 @@ def price_tier_classifier(features: DataFrame) -> DataFrame:
 
 
 def card_price_regression(features: DataFrame) -> DataFrame:
-    """Gradient-boosted regression of log best price; predictions for every card."""
+    """Random-forest regression of log best price; predictions for every card."""
     labelled = features.filter(F.col("best_usd_price").isNotNull()).withColumn(
         "label", F.log1p(F.col("best_usd_price").cast("double"))
     )
@@ -92,7 +92,7 @@ def card_price_regression(features: DataFrame) -> DataFrame:
     inputs = vecs + ["legal_formats", "banned_formats", "log_printings", "log_combos", "cmc", "reserved"]
     model = Pipeline(stages=stages + [
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        GBTRegressor(maxIter=25, maxDepth=5, seed=SEED),
+        RandomForestRegressor(numTrees=60, maxDepth=6, minInstancesPerNode=2, seed=SEED),
     ]).fit(train)
     unlabelled = features.filter(F.col("best_usd_price").isNull()).withColumn("split", F.lit("unlabelled")).withColumn(
         "label", F.lit(None).cast("double")
@@ -125,7 +125,7 @@ def combo_features(combos: DataFrame, lookup: DataFrame) -> DataFrame:
 
 
 def combo_popularity_model(features: DataFrame) -> DataFrame:
-    """Gradient-boosted regression of log popularity per combo."""
+    """Random-forest regression of log popularity per combo."""
     labelled = features.filter(F.col("popularity").isNotNull()).withColumn(
         "label", F.log1p(F.col("popularity").cast("double"))
     )
@@ -134,7 +134,7 @@ def combo_popularity_model(features: DataFrame) -> DataFrame:
     inputs = vecs + ["cards", "mana", "legal_formats", "log_member_price", "member_priced_share"]
     model = Pipeline(stages=stages + [
         VectorAssembler(inputCols=inputs, outputCol="features"),
-        GBTRegressor(maxIter=25, maxDepth=5, seed=SEED),
+        RandomForestRegressor(numTrees=60, maxDepth=6, minInstancesPerNode=2, seed=SEED),
     ]).fit(train)
     unlabelled = features.filter(F.col("popularity").isNull()).withColumn("split", F.lit("unlabelled")).withColumn(
         "label", F.lit(None).cast("double")

@@ -82,12 +82,21 @@ def card_catalog(base: DataFrame) -> DataFrame:
     ``set_name`` is the primary feed's (NULL for cards only the secondary feed
     knows), unlike the peer set used by the price statistics.
     """
-    return base.select(
+    return card_classes(base).select(*CATALOG_COLUMNS)
+
+
+def card_classes(cards: DataFrame) -> DataFrame:
+    """Adds primary type, cost tier and colour complexity to card-level rows.
+
+    Enough for consumers that need card attributes and prices but not the
+    peer statistics (the combo lookup and its reports), so they skip them.
+    """
+    return cards.select(
         "*",
         R.primary_type(F.col("type_line")).alias("primary_type"),
         R.cmc_tier(F.col("cmc")).alias("cmc_tier"),
         R.color_complexity(F.col("color_identity")).alias("color_complexity"),
-    ).select(*CATALOG_COLUMNS)
+    )
 
 
 def _flags(prefix: str = "is_", suffix: str = "_legal") -> dict:
@@ -102,12 +111,7 @@ def format_legalities(catalog_with_statuses: DataFrame) -> DataFrame:
     """
     df = catalog_with_statuses
     if "primary_type" not in df.columns:
-        df = df.select(
-            "*",
-            R.primary_type(F.col("type_line")).alias("primary_type"),
-            R.cmc_tier(F.col("cmc")).alias("cmc_tier"),
-            R.color_complexity(F.col("color_identity")).alias("color_complexity"),
-        )
+        df = card_classes(df)
     flags = _flags()
     return df.select(
         "*",

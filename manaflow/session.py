@@ -53,10 +53,11 @@ _SHIPPED: set[int] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (pandas UDFs, stateful functions).
 
-    Zips the installed package once per session and registers it with
-    ``addPyFile``; Spark distributes it to every executor, as ``--py-files``
-    would at submit time.
+    The package is zipped in memory, written once per session under the
+    shared checkpoint folder and registered with ``addPyFile``; Spark then
+    distributes it to every executor, as ``--py-files`` would at submit time.
     """
+    import io
     import os
     import zipfile
 
@@ -64,12 +65,20 @@ def ship_package(spark: SparkSession) -> None:
     if id(sc) in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="manaflow-py-"), "manaflow.zip")
-    with zipfile.ZipFile(archive, "w") as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as zf:
         for folder, _dirs, files in os.walk(package_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
-    sc.addPyFile(archive)
+    target = f"{work_dir(spark, 'pyfiles')}/manaflow.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    stream = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
+    sc.addPyFile(target)
     _SHIPPED.add(id(sc))
