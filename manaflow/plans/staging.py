@@ -11,6 +11,8 @@ row per key: the newest delivery (for the primary feed, the newest printing).
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,22 +33,36 @@ from manaflow.schemas import (
 )
 
 
+_LAYOUTS: "weakref.WeakKeyDictionary[DataFrame, dict[str, T.DataType]]" = weakref.WeakKeyDictionary()
+
+
+def layout(df: DataFrame) -> dict[str, T.DataType]:
+    """Column name -> type of ``df``, fetched from the JVM once per DataFrame.
+
+    Reading ``df.schema`` costs a round trip and a parse of the whole
+    (nested) schema, so helpers that inspect many fields share this.
+    """
+    if df not in _LAYOUTS:
+        _LAYOUTS[df] = {f.name: f.dataType for f in df.schema.fields}
+    return _LAYOUTS[df]
+
+
 def sub_type(df: DataFrame, parent: str, child: str) -> T.DataType | None:
     """Type of ``parent.child`` in either the nested or the flattened layout."""
+    cols = layout(df)
     flat = f"{parent}.{child}"
-    if flat in df.columns:
-        return df.schema[flat].dataType
-    if parent in df.columns:
-        st = df.schema[parent].dataType
-        if isinstance(st, T.StructType) and child in st.fieldNames():
-            return st[child].dataType
+    if flat in cols:
+        return cols[flat]
+    st = cols.get(parent)
+    if isinstance(st, T.StructType) and child in st.fieldNames():
+        return st[child].dataType
     return None
 
 
 def sub(df: DataFrame, parent: str, child: str) -> Column:
     """``parent.child`` from either layout; a missing field reads as NULL."""
     flat = f"{parent}.{child}"
-    if flat in df.columns:
+    if flat in layout(df):
         return F.col(f"`{flat}`")
     if sub_type(df, parent, child) is not None:
         return F.col(parent).getField(child)
@@ -59,7 +75,7 @@ def _status(df: DataFrame, fmt: str) -> Column:
 
 
 def _col_or_null(df: DataFrame, name: str, dtype: str = "string") -> Column:
-    return F.col(f"`{name}`") if name in df.columns else F.lit(None).cast(dtype)
+    return F.col(f"`{name}`") if name in layout(df) else F.lit(None).cast(dtype)
 
 
 # ---------------------------------------------------------------- primary cards
@@ -128,7 +144,7 @@ def stage_secondary_cards(combo_cards: DataFrame) -> DataFrame:
         F.col("spoiler").cast("boolean").alias("is_spoiler"),
         trim_text(F.col("typeline")).alias("type_line"),
         trim_text(F.col("oracletext")).alias("oracle_text"),
-        as_string_list(F.col("keywords"), c.schema["keywords"].dataType).alias("keywords_array"),
+        as_string_list(F.col("keywords"), layout(c)["keywords"]).alias("keywords_array"),
         trim_text(F.col("latestprintingset")).alias("latest_printing_set"),
         F.col("variantcount").cast("int").alias("variant_count"),
         *[F.col(x).cast("boolean").alias(f"is_{x}")
@@ -201,7 +217,7 @@ def stage_templates(template_pages: DataFrame) -> DataFrame:
 
     Accepts the page envelopes as delivered or the landed template records.
     """
-    records = template_records(template_pages) if "results" in template_pages.columns else template_pages
+    records = template_records(template_pages) if "results" in layout(template_pages) else template_pages
     t = records.filter(F.col("id").isNotNull())
     t = latest_per_key(t, ["id"], [F.col("_loaded_at").desc()])
     return t.select(

@@ -20,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Python call-site capture for error messages costs several JVM round
+    # trips per Column call; plans here are built from hundreds of columns.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
