@@ -91,13 +91,18 @@ def card_price_tier(price_without_tix: Column) -> Column:
     return bucket(price_without_tix, "<", CARD_PRICE_TIERS, "premium")
 
 
+def within_years(date: Column, as_of: Column, years: int) -> Column:
+    """On or after ``as_of`` minus ``years`` calendar years (future dates included)."""
+    return date >= F.add_months(as_of, -12 * years)
+
+
 def release_era(released: Column, as_of: Column) -> Column:
     """recent (1 year, or in the future), modern (3), established (10), else vintage."""
     return decision_table(
         [
-            (released >= F.add_months(as_of, -12), "recent"),
-            (released >= F.add_months(as_of, -36), "modern"),
-            (released >= F.add_months(as_of, -120), "established"),
+            (within_years(released, as_of, 1), "recent"),
+            (within_years(released, as_of, 3), "modern"),
+            (within_years(released, as_of, 10), "established"),
         ],
         "vintage",
     )

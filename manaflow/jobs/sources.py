@@ -45,6 +45,7 @@ from manaflow.sources.tables import (
     replace_table,
 )
 from manaflow.jobs.models import models
+from manaflow.operators.sets import retain_days, union_batches
 
 STAMP_FIELDS = [T.StructField("_loaded_at", T.TimestampNTZType()), T.StructField("_partition_date", T.DateType())]
 
@@ -95,10 +96,7 @@ def _rows_per_date(spark: SparkSession, paths: dict[str, str], key: str = "feed"
         .select(F.lit(name).alias(key), "_partition_date", "rows")
         for name, path in paths.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(parts)
 
 
 def load_raw_feeds(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
@@ -134,7 +132,13 @@ def apply_retention(
         land_feed(spark, feeds.table(name), path)
         drop_partitions_before(spark, path, cutoff)
         paths[name] = path
-    return _rows_per_date(spark, paths)
+    kept = {name: retain_days(read_snapshots(spark, path), dt.date.fromisoformat(as_of), days)
+            for name, path in paths.items()}
+    return union_batches(
+        df.groupBy("_partition_date").agg(F.count(F.lit(1)).alias("rows"))
+        .select(F.lit(name).alias("feed"), "_partition_date", "rows")
+        for name, df in kept.items()
+    )
 
 
 def ingest_primary_bulk(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from manaflow.operators.sets import union_batches
 from manaflow.plans.staging import sub
 from manaflow.schemas import PRIMARY_FORMATS, PRIMARY_PRICES, SECONDARY_CARD_PRICES, VARIANT_PRICES
 
@@ -109,10 +110,7 @@ def validate_combo_feeds(combo_cards: DataFrame, variants: DataFrame) -> tuple[D
         stacked = ", ".join(f"'{k}', `{k}`" for k in rules)
         parts.append(counts.select(F.lit(feed).alias("feed"), F.expr(f"stack({len(rules)}, {stacked}) as (rule, rows)")))
         parts.append(repeated_rows(df).select(F.lit(feed).alias("feed"), F.lit("repeated_row").alias("rule"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out, combo_cards.filter(card_rules["missing_oracle_id"])
+    return union_batches(parts), combo_cards.filter(card_rules["missing_oracle_id"])
 
 
 def mart_checks(

@@ -13,6 +13,7 @@ from manaflow.functions.money import parse_money
 from manaflow.functions.text import contains_ci, name_key, valid_token
 from manaflow.operators.aggregates import left_join_skipping_null_keys
 from manaflow.operators.dedup import latest_per_key
+from manaflow.operators.sets import union_batches
 from manaflow.plans.marts import combo_members
 from manaflow.schemas import ALL_FORMATS, FLAG_FORMATS, PRIMARY_PRICES
 
@@ -130,10 +131,7 @@ def latest_snapshot_per_feed(tables: dict[str, DataFrame]) -> DataFrame:
                 F.countDistinct("_loaded_at").alias("loads"),
             ).select(F.lit(name).alias("table"), "latest_loaded_at", "records", "loads")
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return union_batches(parts)
 
 
 # ---------------------------------------------------------------- combo reports

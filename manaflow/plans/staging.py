@@ -21,6 +21,7 @@ from manaflow.functions.lists import as_string_list
 from manaflow.functions.money import parse_money
 from manaflow.functions.text import blank_to_null, status_text, trim_text
 from manaflow.operators.dedup import latest_per_key
+from manaflow.operators.sets import require_keys
 from manaflow.schemas import (
     ALL_FORMATS,
     PRIMARY_FORMATS,
@@ -88,7 +89,7 @@ def stage_primary_cards(printings: DataFrame) -> DataFrame:
     go to the latest load, then the smallest printing id. 55 columns, stamps
     dropped.
     """
-    p = printings.filter(F.col("oracle_id").isNotNull())
+    p = require_keys(printings, ["oracle_id"])
     p = latest_per_key(
         p, ["oracle_id"],
         [F.col("released_at").desc_nulls_first(), F.col("_loaded_at").desc(), F.col("id").asc()],
@@ -126,7 +127,7 @@ def stage_secondary_cards(combo_cards: DataFrame) -> DataFrame:
     spaces, identity upper-cased, keyword text parsed into an array, boolean
     statuses mapped to ``LEGAL``/``NOT_LEGAL`` and prices typed.
     """
-    c = combo_cards.filter(F.col("oracleid").isNotNull())
+    c = require_keys(combo_cards, ["oracleid"])
     c = latest_per_key(c, ["oracleid"], [F.col("_loaded_at").desc(), F.col("id").asc()])
     images = []
     for side in ("front", "back"):
@@ -164,7 +165,7 @@ def stage_variants(variants: DataFrame) -> DataFrame:
     Lists stay lists (``of`` becomes ``combo_cards`` and so on), counts become
     integers, text is trimmed with blanks kept as ``''``.
     """
-    v = variants.filter(F.col("id").isNotNull())
+    v = require_keys(variants, ["id"])
     v = latest_per_key(v, ["id"], [F.col("_loaded_at").desc()])
     return v.select(
         "_loaded_at", "_partition_date",
@@ -195,7 +196,7 @@ def stage_variants(variants: DataFrame) -> DataFrame:
 
 def stage_features(features: DataFrame) -> DataFrame:
     """Current record per combo effect; a feature missing from the newest load keeps its last row."""
-    f = latest_per_key(features.filter(F.col("id").isNotNull()), ["id"], [F.col("_loaded_at").desc()])
+    f = latest_per_key(require_keys(features, ["id"]), ["id"], [F.col("_loaded_at").desc()])
     return f.select(
         "_loaded_at", "_partition_date",
         F.col("id").alias("feature_id"),
@@ -218,7 +219,7 @@ def stage_templates(template_pages: DataFrame) -> DataFrame:
     Accepts the page envelopes as delivered or the landed template records.
     """
     records = template_records(template_pages) if "results" in layout(template_pages) else template_pages
-    t = records.filter(F.col("id").isNotNull())
+    t = require_keys(records, ["id"])
     t = latest_per_key(t, ["id"], [F.col("_loaded_at").desc()])
     return t.select(
         "_loaded_at", "_partition_date",

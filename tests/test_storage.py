@@ -137,3 +137,15 @@ def test_refresh_twice_changes_nothing(spark, scratch, small_dir):
     from manaflow.sources.raw import read_raw
 
     assert landed == read_raw(spark, small_dir, "printings").count()
+
+
+def test_union_batches_and_retention_filter(spark):
+    from manaflow.operators.sets import require_keys, retain_days, union_batches
+
+    a = spark.createDataFrame([(1, dt.date(2024, 1, 15))], "id int, _partition_date date")
+    b = spark.createDataFrame([(None, dt.date(2024, 2, 15), "x")], "id int, _partition_date date, extra string")
+    both = union_batches([a, b])
+    assert both.columns == ["id", "_partition_date", "extra"] and both.count() == 2
+    assert union_batches([]) is None
+    assert [r.id for r in retain_days(both, dt.date(2024, 2, 15), 30).collect()] == [None]
+    assert require_keys(both, ["id"]).count() == 1
