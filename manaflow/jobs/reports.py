@@ -186,3 +186,13 @@ def upsert_current_printings(spark: SparkSession, source_dir: str, target: str |
     return state.select(
         "id", "oracle_id", "name", "usd", "last_seen", (F.col("last_seen") == newest).alias("is_current")
     )
+
+
+def combo_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listed best price of every combo at each variant load, with its change."""
+    return H.combo_price_history(Feeds(spark, source_dir).variants)
+
+
+def set_value_index(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per set and load: priced cards, total and median cheapest price."""
+    return H.set_value_index(Feeds(spark, source_dir).printings)

@@ -284,3 +284,42 @@ def merge_current(state: DataFrame, load: DataFrame) -> DataFrame:
     """
     both = state.unionByName(load)
     return latest_per_key(both, ["id"], [F.col("last_seen").desc()])
+
+
+def combo_price_history(variants: DataFrame) -> DataFrame:
+    """Each combo's listed best price at every load holding it, with the change from its previous load.
+
+    The best price is the first of tcgplayer, cardmarket and cardkingdom; copies
+    within a load collapse. One shuffle by combo id, at most one row per load.
+    """
+    from manaflow.functions.money import parse_money
+    from manaflow.functions.rules import combo_best_price
+
+    best = combo_best_price(*[parse_money(sub(variants, "prices", p)) for p in ("tcgplayer", "cardmarket", "cardkingdom")])
+    recs = variants.select(F.col("id").alias("variant_id"), STAMP, best.alias("best_price")).dropDuplicates(
+        ["variant_id", STAMP]
+    )
+    w = Window.partitionBy("variant_id").orderBy(STAMP)
+    prev = F.lag("best_price").over(w)
+    return recs.select(
+        "variant_id", STAMP, "best_price", prev.alias("prev_best_price"),
+        (F.col("best_price") - prev).cast("decimal(19,2)").alias("change"),
+    )
+
+
+def set_value_index(printings: DataFrame) -> DataFrame:
+    """Per set and load: priced cards, their summed cheapest USD price and its exact median.
+
+    A card's value in a set at a load is its cheapest priced printing there.
+    """
+    recs = printings.filter(F.col("oracle_id").isNotNull()).select(
+        "set", STAMP, "oracle_id", usd_of(printings).alias("usd")
+    )
+    per_card = recs.groupBy("set", STAMP, "oracle_id").agg(F.min("usd").alias("card_usd")).filter(
+        F.col("card_usd").isNotNull()
+    )
+    totals = per_card.groupBy("set", STAMP).agg(
+        F.count(F.lit(1)).alias("priced_cards"), F.sum("card_usd").cast("decimal(28,2)").alias("total_value")
+    )
+    med = exact_median(per_card, ["set", STAMP], "card_usd", out="median_card_usd").drop("n")
+    return totals.join(med, ["set", STAMP]).select("set", STAMP, "priced_cards", "total_value", "median_card_usd")
