@@ -13,10 +13,15 @@ from manaflow.sources.raw import Feeds
 
 
 def validate_primary_feed(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Count rule failures on raw printings and write unstageable rows to quarantine."""
+    """Count rule failures on raw printings; unstageable rows go to quarantine, the rest pass on.
+
+    Both outputs keep the load partitioning, so later jobs read only the
+    loads they need.
+    """
     root = root or work_dir(spark, "validate_primary")
-    counts, quarantine, _passed = Q.validate_primary_feed(Feeds(spark, source_dir).printings)
-    quarantine.write.mode("errorifexists").parquet(f"{root}/quarantine_printings")
+    counts, quarantine, passed = Q.validate_primary_feed(Feeds(spark, source_dir).printings)
+    quarantine.write.mode("errorifexists").partitionBy("_partition_date").parquet(f"{root}/quarantine_printings")
+    passed.write.mode("errorifexists").partitionBy("_partition_date").parquet(f"{root}/printings")
     return counts
 
 
