@@ -199,32 +199,51 @@ def top_combo_cards(usage: DataFrame, k: int = 25) -> DataFrame:
 
 
 def _ordered_pairs(m):
-    """All (m[i], m[j]) with i < j of a sorted array, built inside the row."""
+    """All (m[i], m[j]) with i < j of a sorted array, built inside the row; empty below two elements."""
     n = F.size(m)
-    return F.flatten(
+    pairs = F.flatten(
         F.transform(
-            F.sequence(F.lit(0), n - 2),
+            F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
             lambda i: F.transform(
-                F.sequence(i + 1, n - 1),
+                F.sequence(i + 1, F.greatest(n - 1, i + 1)),
                 lambda j: F.struct(F.element_at(m, i + 1).alias("a"), F.element_at(m, j + 1).alias("b")),
             ),
         )
     )
+    return F.when(n >= 2, pairs).otherwise(F.array().cast("array<struct<a:string,b:string>>"))
 
 
-def card_pair_cooccurrence(lookup: DataFrame, min_combos: int = 2) -> DataFrame:
+def card_pair_cooccurrence(lookup: DataFrame, min_combos: int = 2, chunk_size: int = 256) -> DataFrame:
     """Pairs of distinct catalog cards sharing at least ``min_combos`` combos.
 
     A pair can only reach ``min_combos`` if each card does, so cards below it
-    are dropped before any pair is formed. Pairs are generated inside each
-    combo's sorted member array (no self-join) and counted with a partial
-    aggregate.
+    are dropped first. Each combo's members are then hashed into chunks of
+    about ``chunk_size`` cards (one chunk for ordinary combos); chunk pairs
+    are joined on (combo, chunk), so even a combo with a huge member list
+    spreads its pairs over many tasks and no member list is gathered whole.
+    Pairs are counted with a partial aggregate.
     """
     members = matched_members(lookup)
     frequent = members.groupBy("oracle_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_combos)
     kept = members.join(frequent.select("oracle_id"), "oracle_id", "left_semi")
-    per_combo = kept.groupBy("variant_id").agg(F.array_sort(F.collect_list("oracle_id")).alias("m"))
-    pairs = per_combo.filter(F.size("m") >= 2).select(F.explode(_ordered_pairs(F.col("m"))).alias("p"))
+    sizes = kept.groupBy("variant_id").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= 2).select(
+        "variant_id", F.ceil(F.col("_k") / F.lit(chunk_size)).cast("int").alias("_chunks")
+    )
+    chunked = kept.join(sizes, "variant_id").withColumn(
+        "_chunk", F.pmod(F.xxhash64("oracle_id"), F.col("_chunks")).cast("int")
+    )
+    chunks = chunked.groupBy("variant_id", "_chunk", "_chunks").agg(F.array_sort(F.collect_list("oracle_id")).alias("m"))
+    left = chunks.select(
+        "variant_id", F.col("_chunk").alias("_ci"), F.col("m").alias("mi"),
+        F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)).alias("_cj"),
+    )
+    right = chunks.select("variant_id", F.col("_chunk").alias("_cj"), F.col("m").alias("mj"))
+    paired = left.join(right, ["variant_id", "_cj"])
+    across = F.flatten(F.transform("mi", lambda a: F.transform("mj", lambda b: F.struct(
+        F.least(a, b).alias("a"), F.greatest(a, b).alias("b")))))
+    pairs = paired.select(
+        F.explode(F.when(F.col("_ci") == F.col("_cj"), _ordered_pairs(F.col("mi"))).otherwise(across)).alias("p")
+    )
     counted = pairs.groupBy(F.col("p.a").alias("card_a"), F.col("p.b").alias("card_b")).agg(
         F.count(F.lit(1)).alias("combos")
     )

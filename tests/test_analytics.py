@@ -181,3 +181,10 @@ def test_clusters_assign_each_card_to_its_nearest_centre(spark, small_dir):
     dists = np.stack([((x - centres[c]) ** 2).sum(1) for c in keys], 1)
     nearest = np.array(keys)[dists.argmin(1)]
     assert (nearest == labels).mean() >= 0.95
+
+
+def test_chunked_pairs_match_single_chunk(spark, small_dir):
+    lookup = J.models(spark, small_dir).mart_card_combo_lookup(sort=False)
+    whole = {(r.card_a, r.card_b): r.combos for r in card_pair_cooccurrence(lookup, 2).collect()}
+    chunked = {(r.card_a, r.card_b): r.combos for r in card_pair_cooccurrence(lookup, 2, chunk_size=2).collect()}
+    assert whole == chunked and whole
