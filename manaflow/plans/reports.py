@@ -13,6 +13,7 @@ from manaflow.functions.money import parse_money
 from manaflow.functions.text import contains_ci, name_key, valid_token
 from manaflow.operators.aggregates import left_join_skipping_null_keys
 from manaflow.operators.dedup import latest_per_key
+from manaflow.operators.materialize import materialize
 from manaflow.operators.sets import union_batches
 from manaflow.plans.marts import combo_members
 from manaflow.schemas import ALL_FORMATS, FLAG_FORMATS, PRIMARY_PRICES
@@ -221,9 +222,10 @@ def card_pair_cooccurrence(lookup: DataFrame, min_combos: int = 2, chunk_size: i
     about ``chunk_size`` cards (one chunk for ordinary combos); chunk pairs
     are joined on (combo, chunk), so even a combo with a huge member list
     spreads its pairs over many tasks and no member list is gathered whole.
-    Pairs are counted with a partial aggregate.
+    Pairs are counted with a partial aggregate. The memberships feed four
+    branches, so they are checkpointed once.
     """
-    members = matched_members(lookup)
+    members = materialize(matched_members(lookup))
     frequent = members.groupBy("oracle_id").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_combos)
     kept = members.join(frequent.select("oracle_id"), "oracle_id", "left_semi")
     sizes = kept.groupBy("variant_id").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= 2).select(
@@ -239,12 +241,22 @@ def card_pair_cooccurrence(lookup: DataFrame, min_combos: int = 2, chunk_size: i
     )
     right = chunks.select("variant_id", F.col("_chunk").alias("_cj"), F.col("m").alias("mj"))
     paired = left.join(right, ["variant_id", "_cj"])
-    across = F.flatten(F.transform("mi", lambda a: F.transform("mj", lambda b: F.struct(
-        F.least(a, b).alias("a"), F.greatest(a, b).alias("b")))))
-    pairs = paired.select(
-        F.explode(F.when(F.col("_ci") == F.col("_cj"), _ordered_pairs(F.col("mi"))).otherwise(across)).alias("p")
+    # Within one chunk: each unordered pair once, by array position.
+    same = (
+        paired.filter(F.col("_ci") == F.col("_cj"))
+        .select(F.posexplode("mi").alias("_pa", "a"), "mi")
+        .select("_pa", "a", F.posexplode("mi").alias("_pb", "b"))
+        .filter(F.col("_pa") < F.col("_pb"))
     )
-    counted = pairs.groupBy(F.col("p.a").alias("card_a"), F.col("p.b").alias("card_b")).agg(
+    # Across two chunks: every member of one with every member of the other.
+    across = (
+        paired.filter(F.col("_ci") < F.col("_cj"))
+        .select(F.explode("mi").alias("x"), "mj")
+        .select("x", F.explode("mj").alias("y"))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+    )
+    pairs = same.select("a", "b").unionByName(across)
+    counted = pairs.groupBy(F.col("a").alias("card_a"), F.col("b").alias("card_b")).agg(
         F.count(F.lit(1)).alias("combos")
     )
     return counted.filter(F.col("combos") >= min_combos)
