@@ -7,7 +7,7 @@ checkpoint, which cuts the lineage and survives executor loss.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from manaflow.operators.materialize import materialize
@@ -87,22 +87,23 @@ def connected_components(memberships: DataFrame, item: str, node: str) -> DataFr
 
 def cooccurrence_pagerank(
     memberships: DataFrame, item: str, node: str, damping: float = 0.85, tol: float = 1e-12,
-    max_rounds: int = 2000, rounds_per_checkpoint: int = 10,
+    max_rounds: int = 2000, check_every: int = 5,
 ) -> DataFrame:
     """Weighted PageRank on the node graph where w(a, b) = number of shared items.
 
     With ``contrib(a) = r(a) / W(a)`` (``W`` the sum of a node's weights) and
     ``S(c)`` the sum of the contributions of item ``c``'s members, the
     weighted in-flow of node ``b`` is the sum over the items ``c`` holding
-    ``b`` of ``S(c) - contrib(b)``. Each round is therefore one join, one
-    window over an item's members and one aggregate per node: the node-pair
-    weight matrix is never built.
+    ``b`` of ``S(c) - contrib(b)``. Each round is therefore two partially
+    aggregated group-bys over the memberships (per item, then per node) and
+    the node-pair weight matrix is never built; an item with a huge member
+    list is summed map-side like any other.
 
     Nodes without links (alone in all their items) spread their rank evenly;
-    their total mass follows a scalar recurrence computed from two counts, so
-    a round reads the previous ranks exactly once and several rounds can run
-    between checkpoints. Iterates until the L1 change of a round is below
-    ``tol``; failing to converge raises.
+    their total mass follows a scalar recurrence computed from two counts.
+    Each round's ranks are checkpointed, so plans stay one round deep.
+    Iterates until the L1 change of a round is below ``tol`` (checked every
+    ``check_every`` rounds); failing to converge raises.
     """
     links = materialize(memberships.select(item, node).distinct())
     sizes = links.groupBy(item).agg(F.count(F.lit(1)).alias("_size"))
@@ -116,24 +117,23 @@ def cooccurrence_pagerank(
     base = (1.0 - damping) / n
     dangling = k / n
     state = nodes.select(node, "_w", "_deg", F.lit(1.0 / n).alias("rank"), F.lit(None).cast("double").alias("_prev"))
-    per_item = Window.partitionBy(item)
     for rounds in range(1, max_rounds + 1):
-        j = links.join(state.select(node, "_w", "_deg", "rank"), node).withColumn(
-            "_c", F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0))
+        contrib = state.select(
+            node, "_w", "_deg", "rank",
+            F.when(F.col("_w") > 0, F.col("rank") / F.col("_w")).otherwise(F.lit(0.0)).alias("_c"),
         )
-        j = j.withColumn("_s", F.sum("_c").over(per_item))
-        agg = j.groupBy(node).agg(
-            F.first("_w").alias("_w"), F.first("_deg").alias("_deg"), F.first("rank").alias("_prev"),
-            F.first("_c").alias("_c"), F.sum("_s").alias("_in"),
-        )
-        state = agg.select(
-            node, "_w", "_deg", "_prev",
-            (F.lit(base) + F.lit(damping) * (F.col("_in") - F.col("_deg") * F.col("_c") + F.lit(dangling / n)))
-            .alias("rank"),
+        per_item = links.join(contrib.select(node, "_c"), node).groupBy(item).agg(F.sum("_c").alias("_s"))
+        inflow = links.join(per_item, item).groupBy(node).agg(F.sum("_s").alias("_in"))
+        state = materialize(
+            contrib.join(inflow, node, "left").select(
+                node, "_w", "_deg", F.col("rank").alias("_prev"),
+                (F.lit(base) + F.lit(damping) * (
+                    F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("_deg") * F.col("_c") + F.lit(dangling / n)
+                )).alias("rank"),
+            )
         )
         dangling = k * (base + damping * dangling / n)
-        if rounds % rounds_per_checkpoint == 0:
-            state = materialize(state)
+        if rounds % check_every == 0:
             delta = state.select(F.sum(F.abs(F.col("rank") - F.col("_prev")))).first()[0]
             if delta < tol:
                 return state.select(node, "rank")
