@@ -70,3 +70,13 @@ def valid_token(c: Column, min_len: int = 3) -> Column:
 def contains_ci(c: Column, term: str) -> Column:
     """Case-insensitive substring test; NULL text mentions nothing."""
     return F.coalesce(F.contains(F.lower(c), F.lower(F.lit(term))), F.lit(False))
+
+
+def ntz_literal(value) -> Column:
+    """A naive ``datetime`` as a ``timestamp_ntz`` literal, independent of any time zone.
+
+    Passing a naive datetime through ``F.lit`` would convert it with the
+    Python process's zone and back with the session's; going through its ISO
+    text keeps the wall-clock value as is.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

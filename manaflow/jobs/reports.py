@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from manaflow.functions.text import ntz_literal
 from manaflow.jobs.models import catalog_columns, models
 from manaflow.plans import history as H
 from manaflow.plans import reports as RP
@@ -110,7 +111,7 @@ def catalog_as_of(
     as_of_date = dt.date.fromisoformat(as_of) if as_of else cut.date()
     feeds = Feeds(spark, source_dir)
     for name in ("printings", "combo_cards"):
-        feeds._cache[name] = feeds.table(name).filter(F.col("_loaded_at") <= F.lit(cut).cast("timestamp_ntz"))
+        feeds._cache[name] = feeds.table(name).filter(F.col("_loaded_at") <= ntz_literal(cut))
     from manaflow.jobs.models import Models
 
     return catalog_columns(Models(feeds, as_of_date).mart_card_catalog())
@@ -140,9 +141,9 @@ def printing_history_scd2(spark: SparkSession, source_dir: str, target: str | No
     printings = Feeds(spark, source_dir).printings
     newest = printings.select(F.max("_loaded_at")).first()[0]
     table = VersionedTable(spark, target or work_dir(spark, "printing_history"))
-    earlier = printings.filter(F.col("_loaded_at") < F.lit(newest).cast("timestamp_ntz"))
+    earlier = printings.filter(F.col("_loaded_at") < ntz_literal(newest))
     table.write_version(H.printing_history_scd2(earlier))
-    load = H.printing_states(printings.filter(F.col("_loaded_at") == F.lit(newest).cast("timestamp_ntz")))
+    load = H.printing_states(printings.filter(F.col("_loaded_at") == ntz_literal(newest)))
     extended = table.write_version(H.extend_history(table.read(), load.select("id", "usd", "commander"), newest))
     return extended.select("id", "valid_from", "valid_to", "usd", "commander")
 

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from manaflow.functions.text import normalize_code
+from manaflow.functions.text import normalize_code, ntz_literal
 from manaflow.operators.aggregates import exact_median
 from manaflow.operators.dedup import latest_per_key
 from manaflow.plans.reports import usd_of
@@ -141,7 +141,7 @@ def extend_history(history: DataFrame, load: DataFrame, loaded_at) -> DataFrame:
     are closed at ``loaded_at``; changed and new ids open a version there.
     ``load`` holds one row per id with ``usd`` and ``commander``.
     """
-    stamp = F.lit(loaded_at).cast("timestamp_ntz")
+    stamp = ntz_literal(loaded_at)
     closed = history.filter(F.col("valid_to").isNotNull())
     open_ = history.filter(F.col("valid_to").isNull()).alias("o")
     new = load.select("id", "usd", "commander").alias("n")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from manaflow.functions.text import ntz_literal
 from manaflow.sources.raw import path_exists
 
 _VERSION = re.compile(r"^v(\d{6})$")
@@ -230,7 +231,7 @@ def merge_loads_in_arrival_order(spark: SparkSession, printings: DataFrame, targ
     for stamp in loads:
         if stamp in applied:
             continue
-        batch = rows.filter(F.col("last_seen") == F.lit(stamp).cast("timestamp_ntz"))
+        batch = rows.filter(F.col("last_seen") == ntz_literal(stamp))
         state = state_table.read() if state_table.exists() else spark.createDataFrame([], batch.schema)
         state_table.write_version(merge_current(state, batch))
         spark.createDataFrame([(stamp,)], "_loaded_at timestamp_ntz").write.mode("append").parquet(applied_path)
