@@ -224,10 +224,18 @@ def card_combo_lookup(combos: DataFrame, catalog: DataFrame, sort: bool = True)
 
 
 def lookup_order():
-    """Storage order of the lookup table."""
+    """Storage order of the lookup table.
+
+    Name, priority, popularity (descending) and member count give the lookup
+    order; combo id and position make the key unique, so the range
+    partitioning behind the sort can split a staple card's rows across tasks
+    and the stored order is deterministic.
+    """
     return [
         F.col("card_name_lower").asc_nulls_last(),
         F.col("search_priority").asc_nulls_last(),
         F.col("popularity").desc_nulls_first(),
         F.col("estimated_card_count").asc_nulls_last(),
+        F.col("variant_id").asc(),
+        F.col("card_position").asc(),
     ]
