@@ -55,32 +55,55 @@ def chain_lengths(links: DataFrame, group: str, node: str, nxt: str) -> DataFram
 
 # ---------------------------------------------------------------- components
 
+def linked_components(edges: DataFrame, left: str, right: str) -> DataFrame:
+    """Connected components of an edge list, as (node, component) rows.
+
+    ``component`` is the least node reachable. Nodes without an edge to another
+    node don't appear. Each round reattaches every node's larger neighbours to
+    its least neighbour and then its smaller ones likewise (alternating large
+    and small stars), so a chain of n nodes is settled in about log n rounds.
+    Least neighbours are partial aggregates and the join that spreads them can
+    be split, so a node with very many edges never sits whole in one task.
+    """
+    links = materialize(
+        edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("component"))
+        .filter("node <> component").distinct()
+    )
+    before = None
+    while (now := links.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("node", "component"))).first()) != before:
+        before = now
+        both = links.union(links.select(F.col("component"), F.col("node")))
+        least = both.groupBy("node").agg(F.least(F.min("component"), F.first("node")).alias("_least"))
+        large = (
+            both.join(least, "node").filter("component > node")
+            .select(F.col("component").alias("node"), F.col("_least").alias("component"))
+            .filter("node <> component").distinct()
+        )
+        least = large.groupBy("node").agg(F.min("component").alias("_least"))
+        small = (
+            large.join(least, "node").select(F.col("component").alias("node"), F.col("_least").alias("component"))
+            .filter("node <> component")
+        )
+        links = materialize(small.union(least).distinct())
+    return links
+
+
 def connected_components(memberships: DataFrame, item: str, node: str) -> DataFrame:
     """Connected components of nodes linked by shared items (e.g. cards by combos).
 
-    Labels are the least node id in each component. Each round passes labels
-    node -> item (min over members) -> node (min over its items); both steps
-    are partial aggregates, so an item or node with very many links never
-    lands whole in one task. No pair of nodes is ever materialised.
+    Labels are the least node id in each component. Each item links its nodes
+    to the least of them, so no pair of nodes is ever materialised, and the
+    links are settled by :func:`linked_components`.
     """
     links = materialize(memberships.select(item, node).distinct())
-    labels = links.select(node).distinct().withColumn("label", F.col(node))
-    rounds = 0
-    while True:
-        item_label = links.join(labels, node).groupBy(item).agg(F.min("label").alias("_il"))
-        proposed = links.join(item_label, item).groupBy(node).agg(F.min("_il").alias("_new"))
-        updated = labels.join(proposed, node, "left").select(
-            node, F.least(F.col("label"), F.coalesce(F.col("_new"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("_new"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        updated = materialize(updated)
-        rounds += 1
-        if updated.filter("_changed").count() == 0:
-            labels = updated.drop("_changed")
-            break
-        labels = updated.drop("_changed")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(node, F.col("label").alias("component"), "component_size")
+    centres = links.groupBy(item).agg(F.min(node).alias("_centre"))
+    found = linked_components(links.join(centres, item), node, "_centre")
+    labels = (
+        links.select(node).distinct().join(found.withColumnRenamed("node", node), node, "left")
+        .select(node, F.coalesce("component", node).alias("component"))
+    )
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labels.join(sizes, "component").select(node, "component", "component_size")
 
 
 # ---------------------------------------------------------------- pagerank

@@ -51,3 +51,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
     out = left.join(renamed, cond, how)
     return out.drop(*[f"_r_{k}" for k in keys])
+
+
+def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored join side for broadcast if it has at most ``max_rows`` rows.
+
+    A larger side is returned as it is and joined by shuffling. ``df`` should
+    be narrow and already materialised, because its rows are counted.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
