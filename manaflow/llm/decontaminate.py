@@ -61,7 +61,9 @@ def _fingerprints(texts: DataFrame, short: list[int]) -> DataFrame:
     if short:
         prints = prints.withColumn("prints", F.concat("prints", *[_grams(F.col("words"), n) for n in short]))
     keep = [c for c in texts.columns if c != "words"]
-    return prints.select(*keep, F.explode("prints").alias("print")).select(
+    # explode() would add a filter on the array's size, which is pushed below
+    # the split and then splits the text anew for every word.
+    return prints.select(*keep, F.explode_outer("prints").alias("print")).filter("print is not null").select(
         *keep, F.shiftright("print", _PLACE).alias("hash"), F.col("print").bitwiseAND(F.lit(~_HASH)).cast("int").alias("place")
     )
 
