@@ -50,7 +50,7 @@ class ChatTemplate:
         One more is added where the text has backslashes there already, so
         that :meth:`unescape` restores every text.
         """
-        return F.regexp_replace(text, self._after_first(""), "\\\\\\\\")
+        return F.regexp_replace(text, self._after_first(""), "\\\\")
 
     def unescape(self, text: Column) -> Column:
         return F.regexp_replace(text, self._after_first("\\\\"), "")

@@ -47,36 +47,50 @@ def _grams(words: Column, size: int) -> Column:
     return F.when(F.size(words) >= size, F.transform(places, gram)).otherwise(F.array().cast("array<bigint>"))
 
 
-def _winnowed(words: Column) -> Column:
-    grams = _grams(words, K)
+def _with_once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Catalyst may move an ordinary column's expression into the lambda that
+    reads it, where it would run again for every word. It leaves the output of
+    a generator alone.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
+def _winnowed(words: Column, grams: Column) -> Column:
     windows = F.sequence(F.lit(1), F.size(words) - WINDOW + 1)
-    least = F.transform(windows, lambda i: F.array_min(F.slice(F.col("grams"), i, SPAN)))
-    return grams, F.when(F.size(words) >= WINDOW, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
+    least = F.transform(windows, lambda i: F.array_min(F.slice(grams, i, SPAN)))
+    return F.when(F.size(words) >= WINDOW, F.array_distinct(least)).otherwise(F.array().cast("array<bigint>"))
 
 
 def _fingerprints(texts: DataFrame, short: list[int]) -> DataFrame:
     """Explode ``words`` into (…, hash, place): winnowed, plus every run of the lengths in ``short``."""
-    grams, winnowed = _winnowed(F.col("words"))
-    prints = texts.withColumn("grams", grams).withColumn("prints", winnowed)
+    prints = _with_once(texts, "grams", _grams(F.col("words"), K))
+    prints = prints.withColumn("prints", _winnowed(F.col("words"), F.col("grams")))
     if short:
         prints = prints.withColumn("prints", F.concat("prints", *[_grams(F.col("words"), n) for n in short]))
     keep = [c for c in texts.columns if c != "words"]
-    # explode() would add a filter on the array's size, which is pushed below
-    # the split and then splits the text anew for every word.
+    # explode() would add a filter on the array's size that computes it twice.
     return prints.select(*keep, F.explode_outer("prints").alias("print")).filter("print is not null").select(
         *keep, F.shiftright("print", _PLACE).alias("hash"), F.col("print").bitwiseAND(F.lit(~_HASH)).cast("int").alias("place")
     )
 
 
-def _hit_places(words: Column, match: Column) -> Column:
+def _agreement(words: Column, match: Column) -> Column:
+    """Which words of an item equal the document's on one alignment."""
+    same = F.transform(match["item_words"], lambda w, i: F.coalesce(F.get(words, i + match["shift"]) == w, F.lit(False)))
+    return F.struct(match["item"].alias("item"), match["shift"].alias("shift"), same.alias("same"))
+
+
+def _hit_places(match: Column) -> Column:
     """Positions of the document words that an item's windows cover on one alignment."""
-    item, shift = match["item_words"], match["shift"]
-    width = F.least(F.size(item), F.lit(WINDOW))
-    same = F.transform(item, lambda w, i: F.coalesce(F.get(words, i + shift) == w, F.lit(False)))
+    same, shift = match["same"], match["shift"]
+    width = F.least(F.size(same), F.lit(WINDOW))
     starts = F.filter(
-        F.sequence(F.lit(1), F.size(item) - width + 1), lambda s: ~F.array_contains(F.slice(same, s, width), F.lit(False))
+        F.sequence(F.lit(1), F.size(same) - width + 1), lambda s: ~F.array_contains(F.slice(same, s, width), F.lit(False))
     )
-    return F.flatten(F.transform(starts, lambda s: F.sequence(s + shift, s + shift + width - 1)))
+    places = F.flatten(F.transform(starts, lambda s: F.sequence(s + shift, s + shift + width - 1)))
+    return F.struct(match["item"].alias("item"), places.alias("places"))
 
 
 def benchmark_overlap(
@@ -107,7 +121,7 @@ def benchmark_overlap(
     )
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     found = (
-        _fingerprints(texts.select("doc_id", text_words(F.col("text")).alias("words")), short)
+        _fingerprints(_with_once(texts, "words", text_words(F.col("text"))).select("doc_id", "words"), short)
         .join(small_side(wanted), "hash")
         .select("doc_id", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
@@ -116,10 +130,9 @@ def benchmark_overlap(
     )
     # A long document's matches are extended where its words are.
     extended = (
-        texts.join(found, "doc_id", "left")
-        .select("doc_id", text_words(F.col("text")).alias("words"), "matches")
+        _with_once(texts.join(found, "doc_id", "left"), "words", text_words(F.col("text")))
         .select("doc_id", F.size("words").cast("long").alias("n_words"), F.filter(
-            F.transform("matches", lambda m: F.struct(m["item"].alias("item"), _hit_places(F.col("words"), m).alias("places"))),
+            F.transform(F.transform("matches", lambda m: _agreement(F.col("words"), m)), _hit_places),
             lambda h: F.size(h["places"]) > 0,
         ).alias("hits"))
     )
