@@ -10,6 +10,8 @@ on their full sets.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -24,6 +26,7 @@ BANDS, ROWS = 28, 5
 BASE = 1.02
 TOP = (1 << 16) - 2
 HUB_ROUNDS = 3
+SLACK = 0.15
 _SEEDS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
@@ -73,8 +76,13 @@ def _sketches(texts: list[str | None]) -> dict[str, list]:
     }
 
 
-def _likely(pairs: DataFrame, sketches: DataFrame, floor: float) -> DataFrame:
-    """The (a, b) pairs whose estimated similarity is at least ``floor``."""
+def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The (a, b) pairs that can be ``percent`` similar by their sizes and sketches.
+
+    The sizes give an exact bound. The estimate may fall short of the true
+    similarity by ``SLACK``.
+    """
+    floor = percent / 100 - SLACK
 
     def run(batches):
         for batch in batches:
@@ -90,24 +98,68 @@ def _likely(pairs: DataFrame, sketches: DataFrame, floor: float) -> DataFrame:
     side = sketches.select("doc_id", "registers", "n_shingles")
     both = (
         pairs.join(side.toDF("a", "ra", "na"), "a").join(side.toDF("b", "rb", "nb"), "b")
-        .filter(F.least("na", "nb") >= floor * F.greatest("na", "nb"))
+        .filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
     )
     return both.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a bigint, b bigint")
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs whose full shingle sets are at least ``percent`` similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    """The (a, b) pairs whose full shingle sets are at least ``percent`` similar.
 
-    def sets(texts: list[str | None]) -> dict[str, list]:
-        return {"shingles": [shingle_set((text or "").encode("utf-8", "replace")).astype(np.int64) for text in texts]}
+    Texts travel to their pairs and become sets there, as a compressed text
+    is much smaller than the hashes of its shingles.
+    """
 
-    full = map_texts(docs.join(wanted, "doc_id", "left_semi"), sets, "doc_id bigint, shingles array<bigint>", ("doc_id",))
-    common = F.size(F.array_intersect("sa", "sb"))
-    return (
-        pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b")
-        .filter(100 * common >= percent * (F.size("sa") + F.size("sb") - common)).select("a", "b")
-    )
+    def run(batches):
+        @lru_cache(maxsize=16)
+        def shingles(text: str | None) -> np.ndarray:
+            return shingle_set((text or "").encode("utf-8", "replace"))
+
+        for batch in batches:
+            keep = []
+            for left, right in zip(batch.column("ta"), batch.column("tb")):
+                sa, sb = shingles(left.as_py()), shingles(right.as_py())
+                common = len(np.intersect1d(sa, sb, assume_unique=True))
+                keep.append(100 * common >= percent * (len(sa) + len(sb) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    both = pairs.join(docs.toDF("a", "ta"), "a").join(docs.toDF("b", "tb"), "b")
+    return both.select("a", "b", "ta", "tb").mapInArrow(run, "a bigint, b bigint").distinct()
+
+
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """(bucket, doc_id, part, mates) for buckets whose documents are not all in one component yet.
+
+    ``mates`` is how many documents share the bucket.
+    """
+    spread = members.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count(F.lit(1)).alias("mates"))
+    return members.select("bucket", "doc_id", "part").join(spread.filter("lo < hi").select("bucket", "mates"), "bucket")
+
+
+def _with_hub(members: DataFrame, turn: int) -> DataFrame:
+    """Each member with one central document of its bucket, if that is in another component.
+
+    Copies with different edits resemble their common original more than one
+    another, and the original sits in the fullest buckets. The first turn
+    takes the document with the most mates, later ones draw by their number.
+    """
+    weights = members.groupBy("doc_id").agg(F.sum("mates").alias("weight"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30)) if turn else F.lit(1.0)
+    hub = F.max(F.struct(F.col("weight") * draw, "doc_id", "part")).alias("hub")
+    hubs = members.join(weights, "doc_id").groupBy("bucket").agg(hub)
+    hubs = hubs.select("bucket", F.col("hub.doc_id").alias("other"), F.col("hub.part").alias("other_part"))
+    return members.join(hubs, "bucket").filter("part <> other_part")
+
+
+def _all_apart(members: DataFrame) -> DataFrame:
+    """All pairs of a bucket's members from different components.
+
+    Members meet the other components of their bucket first, so no pair
+    within a component is ever formed.
+    """
+    others = members.select("bucket", F.col("part").alias("other_part")).distinct()
+    apart = members.join(others, "bucket").filter("part < other_part")
+    return apart.join(members.select("bucket", "doc_id", "part").toDF("bucket", "other", "other_part"), ["bucket", "other_part"])
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -133,31 +185,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     chosen = materialize(
         filled.join(copies.filter("doc_id = first_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", *same])
     )
-    members = chosen.select("doc_id", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket"))
+    members = chosen.select(F.explode("bands").alias("bucket"), "doc_id", F.col("doc_id").alias("part"))
 
-    floor = percent / 100 - 0.15
     links = copies.filter("doc_id <> first_id").toDF("a", "b")
-    labels = None
+    members = materialize(_open_buckets(members))
     for turn in range(HUB_ROUNDS + 1):
-        placed = members if labels is None else members.join(labels, "doc_id", "left")
-        placed = placed.select("bucket", "doc_id", F.col("doc_id").alias("part") if labels is None else F.coalesce("component", "doc_id").alias("part"))
-        if turn < HUB_ROUNDS:
-            order = F.struct(F.xxhash64("doc_id", F.lit(turn)), "doc_id", "part")
-            other = placed.groupBy("bucket").agg(F.min(order).alias("hub"), F.min("part").alias("lo"), F.max("part").alias("hi"))
-            other = other.filter("lo < hi").select("bucket", F.col("hub.doc_id").alias("other"), F.col("hub.part").alias("other_part"))
-            apart = F.col("part") != F.col("other_part")
-        else:
-            other = placed.toDF("bucket", "other", "other_part")
-            apart = F.col("part") < F.col("other_part")
-        pairs = (
-            placed.join(other, "bucket").filter(apart)
-            .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        )
-        likely = materialize(_likely(pairs, chosen, floor))
+        pairs = _with_hub(members, turn) if turn < HUB_ROUNDS else _all_apart(members)
+        pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+        likely = materialize(_likely(pairs, chosen, percent))
         links = materialize(links.union(_confirmed(likely, texts, percent)))
         labels = linked_components(links, "a", "b").toDF("doc_id", "component")
+        if turn < HUB_ROUNDS:
+            placed = members.join(labels, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+            members = materialize(_open_buckets(placed))
+            if members.isEmpty():
+                break
     return sketches.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
