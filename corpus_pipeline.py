@@ -27,8 +27,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
+    """Keep the document with the least id of each group of near copies, linked from 80 percent similarity on."""
+    first = near_duplicates(docs, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
     return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
 
 

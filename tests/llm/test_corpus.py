@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from manaflow.llm import jobs
 from manaflow.llm.chat import ChatTemplate
 from manaflow.llm.decontaminate import benchmark_overlap
@@ -68,6 +69,15 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    # 54 words have 50 shingles; one changed word in the middle leaves 45 of 55, two far apart 40 of 60.
+    words = [f"w{i}" for i in range(54)]
+    once = words[:15] + ["x"] + words[16:]
+    twice = words[:15] + ["y"] + words[16:35] + ["z"] + words[36:]
+    docs = table(spark, [(1, " ".join(words)), (2, " ".join(once)), (3, " ".join(twice))])
+    assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_sketches_estimate_similarity():
     draw = np.random.default_rng(1)
     a = draw.integers(1, 2**63, 2000).astype(np.uint64)
