@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from manaflow.operators.graph import chain_lengths
+from manaflow.operators.materialize import materialize
 from manaflow.plans import intermediate as I
 from manaflow.plans.layers import (
     LAYERS,
@@ -29,7 +30,6 @@ from manaflow.sources.landing import (
     assign_to_fetch,
     choose_bulk_files,
     conform,
-    dense_positions,
     landing_form,
 )
 from manaflow.sources.raw import Feeds, path_exists, read_table_or_empty, table_path
@@ -205,35 +205,40 @@ def land_in_pages(
     spark: SparkSession, records: DataFrame, path: str, page_size: int = 100, pages_per_batch: int = 50,
     stop_after_batches: int | None = None,
 ) -> int:
-    """Append a feed batch by batch, each batch a run of pages of one load.
-
-    Pages are ``page_size`` records in delivery order. Each batch is written
-    to its own partition (replaced, not added to, if written again) and then
-    recorded in a progress table; a restart skips recorded batches. Returns
-    the number of batches written in this call.
+    """Append a feed in batches of about ``pages_per_batch`` pages of ``page_size`` records of one load.
+
+    A record's batch follows from its content, so it is the same in every
+    run, however the feed's files are split among tasks. One write lands all
+    open batches, each in its own partition (replaced, not added to, if
+    written again). They are then recorded in a progress table with their row
+    count and checksum, and a restart skips those that still agree. Records
+    are landed as they are. Returns the number of batches written in this call.
     """
     progress_path = f"{path}/_progress"
-    done = set()
+    sizes = records.groupBy("_loaded_at").agg(F.ceil(F.count(F.lit(1)) / (page_size * pages_per_batch)).alias("_batches"))
+    batched = (
+        records.withColumn("_hash", F.xxhash64(*[F.col(f"`{c}`") for c in records.columns])).join(sizes, "_loaded_at")
+        .withColumn(LOAD_ID, load_id(F.col("_loaded_at")))
+        .withColumn("_batch", F.concat_ws("-", LOAD_ID, F.pmod("_hash", "_batches").cast("string")))
+    )
+    todo = batched.groupBy("_batch").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum(F.col("_hash").cast("decimal(20,0)")).alias("checksum")
+    ).withColumnRenamed("_batch", "batch")
     if path_exists(spark, progress_path):
-        done = {r["batch"] for r in spark.read.parquet(progress_path).collect()}
-    positioned = dense_positions(records, "_loaded_at")
-    paged = positioned.withColumn("_batch_no", F.floor(F.col("_position") / (page_size * pages_per_batch)))
-    paged = paged.withColumn("_batch", F.concat_ws("-", load_id(F.col("_loaded_at")), F.col("_batch_no").cast("string")))
-    batches = [r["_batch"] for r in paged.select("_batch").distinct().orderBy("_batch").collect()]
-    written = 0
-    for batch in batches:
-        if batch in done:
-            continue
-        if stop_after_batches is not None and written >= stop_after_batches:
-            break
-        rows = landing_form(paged.filter(F.col("_batch") == batch).drop("_position", "_batch_no", "_batch"))
+        done = spark.read.schema(todo.schema).parquet(progress_path)
+        todo = todo.join(done, todo.columns, "left_anti")
+    if stop_after_batches is not None:
+        todo = todo.orderBy("batch").limit(stop_after_batches)
+    todo = materialize(todo)
+    written = todo.count()
+    if written:
+        rows = batched.join(todo.select(F.col("batch").alias("_batch")), "_batch", "left_semi")
         (
-            rows.withColumn(LOAD_ID, load_id(F.col("_loaded_at"))).withColumn("_batch", F.lit(batch))
+            rows.select(*[F.col(f"`{c}`") for c in records.columns], LOAD_ID, "_batch").hint("rebalance", "_batch")
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("_partition_date", LOAD_ID, "_batch").parquet(path)
         )
-        spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(progress_path)
-        written += 1
+        todo.write.mode("append").parquet(progress_path)
     return written
 
 

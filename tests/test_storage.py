@@ -123,6 +123,19 @@ def test_paged_landing_resumes_without_repeats(spark, scratch, small_dir):
         variants.groupBy("_loaded_at").count().orderBy("_loaded_at").collect()
 
 
+def test_paged_landing_resumes_with_other_file_splits(spark, scratch, small_dir):
+    from manaflow.sources.raw import read_raw
+
+    variants = read_raw(spark, small_dir, "variants")
+    variants = variants.union(variants.filter("crc32(id) % 7 = 0"))
+    path = f"{scratch}/variants"
+    assert S.land_in_pages(spark, variants.repartition(2, "id"), path, page_size=2, pages_per_batch=2, stop_after_batches=3) == 3
+    assert S.land_in_pages(spark, variants.repartition(5, "identity"), path, page_size=2, pages_per_batch=2) > 0
+    assert S.land_in_pages(spark, variants.coalesce(1), path, page_size=2, pages_per_batch=2) == 0
+    landed = spark.read.parquet(path).select(variants.columns)
+    assert landed.exceptAll(variants).count() == 0 and variants.exceptAll(landed).count() == 0
+
+
 def test_bulk_ingest_skips_fetch_without_file(spark, small_dir):
     rows = {r.fetched_at: r for r in S.ingest_primary_bulk(spark, small_dir).collect()}
     missing = [r for r in rows.values() if r.status == "missing_file"]
