@@ -43,6 +43,15 @@ def test_bulk_json_round_trip(spark, scratch):
     assert landed["p2"]["legalities.commander"] is None
 
 
+def test_bulk_json_lines_are_read_whole(spark, scratch):
+    # Made-up bulk file with one printing per line.
+    folder = _local(f"{scratch}/lines")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "default-cards.jsonl"), "w") as fh:
+        fh.writelines(json.dumps({"id": f"p{i}", "name": "A"}) + "\n" for i in range(3))
+    assert sorted(r.id for r in read_bulk_json(spark, folder, PRINTING_SCHEMA, lines=True).collect()) == ["p0", "p1", "p2"]
+
+
 def test_paged_json_round_trip(spark, scratch):
     # Made-up template pages: two pages linked by next, the second one empty.
     folder = _local(f"{scratch}/pages")
