@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from manaflow.llm import jobs
 from manaflow.llm.decontaminate import benchmark_overlap
-from manaflow.llm.language import UNKNOWN, identify_languages, train_languages
+from manaflow.llm.language import readable_texts, train_languages
 from manaflow.llm.mixing import mix_sources, repeat_documents
 from manaflow.llm.near import near_duplicates
 from manaflow.llm.token_files import read_token_file, write_token_file
@@ -20,9 +20,9 @@ from manaflow.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised; rows without an id go too."""
+    """Drop documents without letters and those that no language of the corpus predicts better than plain bytes."""
     model = train_languages(docs.select("doc_id", "text", "lang"))
-    known = identify_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN).select("doc_id").distinct()
+    known = readable_texts(docs, model).filter("readable").select("doc_id").distinct()
     return docs.join(known, "doc_id", "left_semi").select(docs.columns)
 
 

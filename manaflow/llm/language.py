@@ -18,6 +18,8 @@ from manaflow.llm.batches import map_texts
 
 ORDER = 3
 UNKNOWN = "und"
+# Plain bytes take 8 bits. Held-out clean texts need up to 4.8 bits a byte, random letters over 13.
+MOST_BITS = 8.0
 _BLOCK = 1 << 20
 _MASKS = [np.uint32((1 << 8 * (k + 1)) - 1) for k in range(ORDER + 1)]
 
@@ -148,3 +150,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return {"lang_pred": [x[0] for x in found], "score": [x[1] for x in found]}
 
     return map_texts(docs, predict, "doc_id bigint, lang_pred string, score double", ("doc_id",))
+
+
+def readable_texts(docs: DataFrame, model: LanguageModel, most_bits: float = MOST_BITS) -> DataFrame:
+    """(doc_id, readable) for every row of ``docs``.
+
+    A text is readable if it has a letter and some language codes it in at
+    most ``most_bits`` a byte. A model without languages leaves only the first
+    condition.
+    """
+
+    def readable(text: str | None) -> bool:
+        if not text or not any(map(str.isalpha, text)):
+            return False
+        return not model.languages or bool(model.code_lengths(text).min() <= most_bits * len(text.encode("utf-8", "replace")))
+
+    return map_texts(docs, lambda texts: {"readable": [readable(x) for x in texts]}, "doc_id bigint, readable boolean", ("doc_id",))

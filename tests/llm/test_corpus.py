@@ -205,6 +205,18 @@ def test_languages_and_code_lengths(spark, small_dir):
     assert tiny.code_lengths("z")[0] == pytest.approx(1 + 1 + np.log2(2) + np.log2(6 / 2) + 8)
 
 
+def test_pipeline_drops_texts_in_no_language(spark, small_dir):
+    docs = jobs.read(spark, small_dir, "documents").select("doc_id", "text", "lang")
+    # Made up: random letters, digits alone.
+    noise = "".join(random.Random(4).choices("abcdefghijklmnopqrstuvwxyz", k=500))
+    rows = spark.createDataFrame([(-1, noise, None), (-2, "12 34", None)], docs.schema)
+    kept = corpus_pipeline.keep_known_languages(spark, docs.union(rows), small_dir)
+    assert kept.filter("doc_id < 0").count() == 0
+    assert kept.count() == docs.filter("doc_id is not null and text rlike '\\\\p{L}'").count()
+    unlabelled = rows.withColumn("lang", rows["lang"].cast("string"))
+    assert [r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, unlabelled, small_dir).collect()] == [-1]
+
+
 def test_toxicity(spark, small_dir):
     lexicon = Lexicon({" tras": 3.0}, threshold=1.0)
     entries = lexicon.automaton()
