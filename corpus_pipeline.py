@@ -19,28 +19,45 @@ from manaflow.llm.token_files import read_token_file, write_token_file
 from manaflow.session import work_dir
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_id`` shared only by equal rows; ``doc_id`` may be null or stand for several texts."""
+    return docs.withColumn("row_id", F.xxhash64(*docs.columns))
+
+
+def texts_by_row(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row_id").alias("doc_id"), "text")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without letters and those that no language of the corpus predicts better than plain bytes."""
     model = train_languages(docs.select("doc_id", "text", "lang"))
-    known = readable_texts(docs, model).filter("readable").select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_ids(docs)
+    known = readable_texts(texts_by_row(rows), model).filter("readable").select(F.col("doc_id").alias("row_id"))
+    return rows.join(known, "row_id", "left_semi").select(docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of near copies, linked from 80 percent similarity on."""
-    first = near_duplicates(docs, percent=80).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi").select(docs.columns)
+    rows = with_row_ids(docs)
+    groups = near_duplicates(texts_by_row(rows), percent=80).select(F.col("doc_id").alias("row_id"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")
+    first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.row_id"), "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
-    leaks = benchmark_overlap(docs, jobs.read(spark, source_dir, "benchmark")).filter("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = with_row_ids(docs)
+    found = benchmark_overlap(texts_by_row(rows), jobs.read(spark, source_dir, "benchmark"))
+    leaks = found.filter("n_hit > 0").select(F.col("doc_id").alias("row_id"))
+    return rows.join(leaks, "row_id", "left_anti").select(docs.columns)
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or thin documents until the sources have their target shares."""
-    return repeat_documents(docs, mix_sources(docs, jobs.SOURCE_WEIGHTS))
+    rows = with_row_ids(docs)
+    copies = mix_sources(rows, jobs.SOURCE_WEIGHTS, id_col="row_id")
+    return repeat_documents(rows, copies, id_col="row_id").select(docs.columns)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

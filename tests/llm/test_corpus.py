@@ -78,6 +78,17 @@ def test_pipeline_drops_near_copies_from_80_percent(spark):
     assert sorted(r["doc_id"] for r in corpus_pipeline.keep_one_of_near_copies(spark, docs, "").collect()) == [1, 3]
 
 
+def test_pipeline_tells_texts_with_equal_or_no_ids_apart(spark, small_dir):
+    leak = max((r["text"] for r in jobs.read(spark, small_dir, "benchmark").collect() if r["text"]), key=len)
+    clean = ["the first of two texts", "another text with the same number", "a text without any number"]
+    rows = [(1, clean[0]), (1, clean[1]), (1, clean[1]), (None, clean[2]), (1, leak), (None, leak)]
+    docs = table(spark, rows)
+    for stage, left in [("keep_known_languages", 6), ("keep_one_of_near_copies", 4), ("drop_benchmark_leaks", 3), ("mix_by_source", 3)]:
+        docs = getattr(corpus_pipeline, stage)(spark, docs, small_dir)
+        assert docs.count() == left
+    assert sorted(r["text"] for r in docs.collect()) == sorted(clean)
+
+
 def test_sketches_estimate_similarity():
     draw = np.random.default_rng(1)
     a = draw.integers(1, 2**63, 2000).astype(np.uint64)
