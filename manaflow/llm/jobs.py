@@ -107,14 +107,17 @@ def line_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Format (conv_id, turn, role, text) rows and read turns and learned text back from the output."""
+    """Format (conv_id, turn, role, text) rows and read turns and learned text back from the output.
+
+    ``valid`` says whether a conversation's roles follow the template's order.
+    """
     done = format_conversations(turns, template).select(
-        "conv_id", "formatted", read_turns(F.col("formatted"), template).alias("turns"),
+        "conv_id", "valid", "formatted", read_turns(F.col("formatted"), template).alias("turns"),
         F.array_join(F.transform(F.filter("segments", lambda s: s["loss"]), lambda s: template.unescape(s["text"])), "").alias("learned"),
     )
     written = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return done.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(written, 256).alias("turns_sha256"),
         F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
-        F.char_length("formatted").cast("long").alias("formatted_chars"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"), "valid",
     )

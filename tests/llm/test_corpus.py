@@ -190,6 +190,14 @@ def test_chats_are_read_back_whole(spark):
         assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
 
 
+def test_chats_report_wrong_turn_orders(spark):
+    # Made up: two good conversations, then a wrong order, a wrong start and a wrong end.
+    chats = ["user assistant", "system user assistant user assistant", "user user assistant", "assistant user assistant", "user assistant user"]
+    rows = [(c, t, role, "x") for c, chat in enumerate(chats) for t, role in enumerate(chat.split())]
+    found = jobs.chat_digests(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string"))
+    assert {r["conv_id"]: r["valid"] for r in found.collect()} == {0: True, 1: True, 2: False, 3: False, 4: False}
+
+
 def test_mix_reaches_its_targets(spark):
     rows = [(i, "w " * (1 + i % 7), None if i % 5 == 4 else f"s{i % 5 % 3}") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
