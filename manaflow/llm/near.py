@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from manaflow.llm.batches import map_texts
 from manaflow.llm.shingles import mix64, shingle_set
 from manaflow.operators.graph import linked_components
+from manaflow.operators.joins import small_side
 from manaflow.operators.materialize import materialize
 
 BANDS, ROWS = 28, 5
@@ -106,8 +107,8 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
 def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs whose full shingle sets are at least ``percent`` similar.
 
-    Texts travel to their pairs and become sets there, as a compressed text
-    is much smaller than the hashes of its shingles.
+    Only texts that occur in a pair travel. They become sets at their pairs,
+    as a compressed text is much smaller than the hashes of its shingles.
     """
 
     def run(batches):
@@ -123,7 +124,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * common >= percent * (len(sa) + len(sb) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    both = pairs.join(docs.toDF("a", "ta"), "a").join(docs.toDF("b", "tb"), "b")
+    paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    texts = docs.join(small_side(paired), "doc_id", "left_semi")
+    both = pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
     return both.select("a", "b", "ta", "tb").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
