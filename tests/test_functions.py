@@ -137,3 +137,47 @@ def test_difficulty_expert_for_two_cards_with_high_mana(spark):
     df = spark.createDataFrame([(2, 8)], "cards int, mana int")
     row = df.select(R.difficulty_level(R.complexity_level(F.col("cards")), R.mana_efficiency(F.col("mana"))).alias("d")).first()
     assert row.d == "Expert"
+
+
+def labels(spark, rows, columns, rule):
+    """The rule's label for each made-up row."""
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], f"i int, {columns}")
+    return [r[0] for r in df.orderBy("i").select(rule).collect()]
+
+
+def test_investment_profile(spark):
+    rows = [
+        (None, "Stable", "premium"), (60.0, "Stable", "premium"), (12.0, "Stable", "expensive"), (0.5, "Stable", "budget"),
+        (3.0, "Stable", "moderate"), (3.0, "Moderate", "moderate"), (60.0, "Moderate", "premium"), (0.5, "Volatile", "budget"),
+        (0.5, "Highly Volatile", "budget"), (0.5, "Unknown", "budget"),
+    ]
+    found = labels(spark, rows, "price double, volatility string, tier string",
+                   R.investment_profile(F.col("price"), F.col("volatility"), F.col("tier")))
+    assert found == ["Unknown", "Safe Investment", "Safe Investment", "Budget Stable", "Variable", "Moderate Risk", "Variable",
+                     "High Risk", "High Risk", "Variable"]
+
+
+def test_market_position(spark):
+    rows = [
+        ("recent", "premium", "Volatile"), ("recent", "budget", "Stable"), ("modern", "budget", "Stable"), ("modern", "premium", "Moderate"),
+        ("established", "budget", "Volatile"), ("established", "premium", "Stable"), ("vintage", "expensive", "Unknown"), (None, None, None),
+    ]
+    found = labels(spark, rows, "era string, tier string, volatility string",
+                   R.market_position(F.col("era"), F.col("tier"), F.col("volatility")))
+    assert found == ["New Hot", "Standard", "Established", "Standard", "Budget Staple", "Standard", "Vintage Staple", "Standard"]
+
+
+def test_difficulty_of_every_size_and_mana(spark):
+    rows = [(cards, mana) for cards in (2, 4, 6, 7) for mana in (3, 6, 9, 10)]
+    found = labels(spark, rows, "cards int, mana int",
+                   R.difficulty_level(R.complexity_level(F.col("cards")), R.mana_efficiency(F.col("mana"))))
+    assert found == ["Beginner", "Intermediate", "Expert", "Expert", "Intermediate", "Intermediate", "Advanced", "Expert",
+                     "Expert", "Advanced", "Advanced", "Expert", "Expert", "Expert", "Expert", "Expert"]
+
+
+def test_combo_format_availability(spark):
+    on, off = "LEGAL", "NOT_LEGAL"
+    rows = [(on, on, on), (on, on, off), (on, off, on), (off, on, on), (off, off, on), (off, off, off), (None, None, None), (on, None, None)]
+    found = labels(spark, rows, "c string, m string, l string",
+                   R.combo_format_availability(F.col("c"), F.col("m"), F.col("l")))
+    assert found == ["Universal", "Modern+", "Commander Only", "Modern Only", "Legacy Only", "Limited", "Limited", "Commander Only"]
