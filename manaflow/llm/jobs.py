@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from manaflow.llm.byte_bpe import check_round_trip
 from manaflow.llm.chat import ChatTemplate, format_conversations, read_turns
 from manaflow.llm.decontaminate import benchmark_overlap
 from manaflow.llm.exact import exact_duplicates
@@ -18,6 +19,8 @@ from manaflow.llm.language import identify_languages, train_languages
 from manaflow.llm.lines import drop_lines, dropped_lines
 from manaflow.llm.mixing import mix_sources
 from manaflow.llm.near import near_duplicates
+from manaflow.llm.prefix_trie import prefix_trie
+from manaflow.llm.spelling import count_words, spelling_variants
 from manaflow.llm.token_counts import count_tokens
 from manaflow.llm.token_files import read_token_file, write_token_file
 from manaflow.llm.toxicity import learn_lexicon, score_toxicity
@@ -25,6 +28,7 @@ from manaflow.session import work_dir
 
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -36,9 +40,9 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def tokenizer_content(folder: str | None = None) -> str:
-    """The tokenizer file of a folder, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER), encoding="utf-8") as file:
+def tokenizer_content(folder: str | None = None, name: str = TOKENIZER) -> str:
+    """A tokenizer file of a folder, by default of the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -121,3 +125,18 @@ def chat_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
         F.char_length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.char_length("formatted").cast("long").alias("formatted_chars"), "valid",
     )
+
+
+def word_forms(docs: DataFrame) -> DataFrame:
+    """The likeliest intended form of every frequent word in ``docs`` (text)."""
+    return spelling_variants(count_words(docs))
+
+
+def byte_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Byte-level token ids of every document and the text decoded from them, as digests."""
+    return check_round_trip(read(spark, source_dir, "documents"), tokenizer_content(name=BYTE_RANKS))
+
+
+def conversation_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """How conversations share their beginnings, and what could be saved by that."""
+    return prefix_trie(turns, conversations)
