@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from manaflow.operators.dedup import latest_per_key
 from manaflow.operators.graph import chain_lengths
 from manaflow.operators.materialize import materialize
 from manaflow.plans import intermediate as I
@@ -24,7 +25,7 @@ from manaflow.plans.layers import (
     build_staging_layer,
 )
 from manaflow.plans.staging import stage_primary_cards, template_records
-from manaflow.schemas import PRINTING_SCHEMA, SNAPSHOT_FEEDS, TEMPLATE_PAGE_SCHEMA
+from manaflow.schemas import PRINTING_SCHEMA, RAW_FEEDS, RAW_TABLE_SCHEMAS, SNAPSHOT_FEEDS, STAMP_FIELDS, TEMPLATE_RECORD
 from manaflow.session import work_dir
 from manaflow.sources.landing import (
     assign_to_fetch,
@@ -47,8 +48,6 @@ from manaflow.sources.tables import (
 from manaflow.jobs.models import models
 from manaflow.operators.sets import retain_days, union_batches
 
-STAMP_FIELDS = [T.StructField("_loaded_at", T.TimestampNTZType()), T.StructField("_partition_date", T.DateType())]
-
 # Feed name -> raw table holding it.
 FEEDS = {
     "printings": "printings", "combo_cards": "combo_cards", "variants": "variants",
@@ -106,15 +105,13 @@ def load_raw_feeds(spark: SparkSession, source_dir: str, root: str | None = None
 
 
 def read_back_raw_tables(
-    spark: SparkSession, source_dir: str,
-    names=("printings", "combo_cards", "variants", "features", "template_pages", "missing_feed"),
+    spark: SparkSession, source_dir: str, names=(*RAW_FEEDS, "missing_feed"),
 ) -> DataFrame:
     """Existence and full row count of each named raw table; missing tables read as empty."""
-    declared = {"printings": PRINTING_SCHEMA, "template_pages": TEMPLATE_PAGE_SCHEMA}
     stamps = T.StructType(STAMP_FIELDS)
     rows = []
     for name in names:
-        df, present = read_table_or_empty(spark, table_path(source_dir, name), declared.get(name, stamps))
+        df, present = read_table_or_empty(spark, table_path(source_dir, name), RAW_TABLE_SCHEMAS.get(name, stamps))
         rows.append((name, present, df.count()))
     return spark.createDataFrame(rows, "table string, present boolean, rows bigint")
 
@@ -126,14 +123,13 @@ def apply_retention(
     root = root or work_dir(spark, "retention")
     feeds = Feeds(spark, source_dir)
     cutoff = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
-    paths = {}
+    kept = {}
     for name in SNAPSHOT_FEEDS:
         path = f"{root}/{name}"
         land_feed(spark, feeds.table(name), path)
         drop_partitions_before(spark, path, cutoff)
-        paths[name] = path
-    kept = {name: retain_days(read_snapshots(spark, path), dt.date.fromisoformat(as_of), days)
-            for name, path in paths.items()}
+        landed = read_snapshots(spark, path, landing_form(feeds.table(name)).schema)
+        kept[name] = retain_days(landed, dt.date.fromisoformat(as_of), days)
     return union_batches(
         df.groupBy("_partition_date").agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(name).alias("feed"), "_partition_date", "rows")
@@ -188,17 +184,35 @@ def check_page_chains(pages: DataFrame) -> DataFrame:
     return out.select("_loaded_at", "pages", "count", "records", F.coalesce(ok, F.lit(False)).alias("valid"))
 
 
+def one_record_per_id(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Records with each (load, id) once, and those (load, id) whose copies differ with their number of versions.
+
+    Of copies that differ, the first in the order of their columns stays.
+    """
+    versions = records.dropDuplicates()
+    rest = [F.col(f"`{c}`").asc_nulls_last() for c in records.columns if c not in ("_loaded_at", "id")]
+    differing = versions.groupBy("_loaded_at", "id").agg(F.count(F.lit(1)).alias("versions")).filter("versions > 1")
+    return latest_per_key(versions, ["_loaded_at", "id"], rest), differing
+
+
 def ingest_paged_templates(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Unpack valid template page loads into records and append them; invalid loads are reported."""
+    """Unpack valid template page loads into one record per load and id, and append them.
+
+    ``<root>/load_checks`` reports every load, and ``<root>/differing_records``
+    the ids that came more than once in a load with different content.
+    """
     root = root or work_dir(spark, "templates")
     pages = Feeds(spark, source_dir).template_pages
     checks = check_page_chains(pages)
     checks.write.mode("errorifexists").parquet(f"{root}/load_checks")
     valid = spark.read.parquet(f"{root}/load_checks").filter("valid").select("_loaded_at")
     records = template_records(pages.dropDuplicates(["_loaded_at", "page_url"]).join(valid, "_loaded_at", "left_semi"))
+    single, differing = one_record_per_id(records)
+    differing.write.mode("errorifexists").parquet(f"{root}/differing_records")
     path = f"{root}/templates"
-    land_feed(spark, records, path)
-    return read_snapshots(spark, path).select("_loaded_at", "id", "name", "scryfallquery", "scryfallapi")
+    land_feed(spark, single, path)
+    landed = read_snapshots(spark, path, T.StructType(STAMP_FIELDS + TEMPLATE_RECORD.fields))
+    return landed.select("_loaded_at", "id", "name", "scryfallquery", "scryfallapi")
 
 
 def land_in_pages(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def require_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,12 +23,12 @@ def tag_source(df: DataFrame, label: str, column: str = "data_source") -> DataFr
     return df.withColumn(column, F.lit(label))
 
 
-def union_batches(batches: Iterable[DataFrame]) -> DataFrame | None:
-    """Union by column name, NULL for columns a batch lacks; None when there is no batch."""
+def union_batches(batches: Iterable[DataFrame], schema: T.StructType = T.StructType()) -> DataFrame:
+    """Union by column name, NULL for columns a batch lacks; without any batch an empty table of ``schema``."""
     out = None
     for b in batches:
         out = b if out is None else out.unionByName(b, allowMissingColumns=True)
-    return out
+    return SparkSession.active().createDataFrame([], schema) if out is None else out
 
 
 def retain_days(df: DataFrame, as_of: dt.date, days: int = 30, column: str = "_partition_date") -> DataFrame:

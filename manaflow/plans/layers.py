@@ -28,11 +28,18 @@ LAYERS = {"staging": STAGING_TABLES, "intermediate": INTERMEDIATE_TABLES, "marts
 
 
 class Warehouse:
-    """Published tables under one root: ``<root>/<layer>/<table>``."""
+    """Published tables under one root: ``<root>/<layer>/<table>``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``database``, SQL also finds each table as ``<database>.<table>``:
+    a view of the newest complete version, replaced when a new one is there.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}/names'")
 
     def table(self, layer: str, name: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/{layer}/{name}")
@@ -41,7 +48,11 @@ class Warehouse:
         return self.table(layer, name).read()
 
     def publish(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        return self.table(layer, name).write_version(df)
+        table = self.table(layer, name)
+        published = table.write_version(df)
+        if self.database:
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.database}`.`{name}` AS SELECT * FROM parquet.`{table.current_path()}`")
+        return published
 
 
 def build_staging_layer(wh: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

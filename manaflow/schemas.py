@@ -61,6 +61,46 @@ PRINTING_SCHEMA = T.StructType([
 ])
 """One printing as the bulk card file delivers it (no load stamps)."""
 
+_FLAG = T.BooleanType()
+
+COMBO_CARD_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    *[T.StructField(c, _S) for c in ("name", "oracleid", "identity")],
+    T.StructField("manavalue", T.DoubleType()), T.StructField("spoiler", _FLAG),
+    *[T.StructField(c, _S) for c in ("typeline", "oracletext", "keywords", "latestprintingset")],
+    T.StructField("variantcount", T.LongType()),
+    *[T.StructField(c, _FLAG) for c in ("reserved", "reprinted", "gamechanger", "tutor", "extraturn", "masslanddenial")],
+    *[T.StructField(f"imageuri{side}{size}", _S) for side in ("front", "back") for size in ("png", "large", "normal", "small", "artcrop")],
+    T.StructField("features", _S), T.StructField("legalities", _struct(ALL_FORMATS, _FLAG)),
+    T.StructField("prices", _struct(SECONDARY_CARD_PRICES)),
+])
+"""One card as the paged combo card feed delivers it."""
+
+
+def _counted(kind: str) -> T.ArrayType:
+    """A list of (<kind>_id, <kind>_name, quantity)."""
+    return T.ArrayType(T.StructType([
+        T.StructField(f"{kind}_id", T.LongType()), T.StructField(f"{kind}_name", _S), T.StructField("quantity", T.IntegerType()),
+    ]))
+
+
+VARIANT_SCHEMA = T.StructType([
+    T.StructField("id", _S), T.StructField("status", _S), T.StructField("spoiler", _FLAG), T.StructField("identity", _S),
+    T.StructField("of", _STR_LIST),
+    T.StructField("uses", T.ArrayType(T.StructType([*_counted("card").elementType.fields, T.StructField("zone", _S)]))),
+    T.StructField("includes", _STR_LIST), T.StructField("produces", _counted("feature")), T.StructField("requires", _counted("template")),
+    *[T.StructField(c, _S) for c in ("notes", "description", "mananeeded")],
+    T.StructField("manavalueneeded", T.LongType()), T.StructField("variantcount", T.LongType()),
+    T.StructField("easyprerequisites", _S), T.StructField("notableprerequisites", _S), T.StructField("popularity", T.LongType()),
+    T.StructField("brackettag", _S), T.StructField("legalities", _struct(ALL_FORMATS, _FLAG)), T.StructField("prices", _struct(VARIANT_PRICES)),
+])
+"""One combo as the paged variant feed delivers it."""
+
+FEATURE_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()), T.StructField("name", _S), T.StructField("uncountable", _FLAG), T.StructField("status", _S),
+])
+"""One combo effect as the paged feature feed delivers it."""
+
 TEMPLATE_RECORD = T.StructType([
     T.StructField("id", T.LongType()), T.StructField("name", _S),
     T.StructField("scryfallquery", _S), T.StructField("scryfallapi", _S),
@@ -79,3 +119,13 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("updated_at", T.TimestampNTZType()), T.StructField("size", T.LongType()),
     T.StructField("content_type", _S), T.StructField("content_encoding", _S),
 ])
+
+STAMP_FIELDS = [T.StructField("_loaded_at", T.TimestampNTZType()), T.StructField("_partition_date", T.DateType())]
+
+RAW_TABLE_SCHEMAS = {
+    name: T.StructType(STAMP_FIELDS + schema.fields)
+    for name, schema in [
+        ("printings", PRINTING_SCHEMA), ("combo_cards", COMBO_CARD_SCHEMA), ("variants", VARIANT_SCHEMA), ("features", FEATURE_SCHEMA),
+    ]
+} | {"template_pages": TEMPLATE_PAGE_SCHEMA, "bulk_manifest": MANIFEST_SCHEMA}
+"""Declared schema of every raw table."""

@@ -153,11 +153,12 @@ def create_if_absent(spark: SparkSession, df: DataFrame, path: str) -> tuple[Dat
 # ---------------------------------------------------------------- snapshot tables
 
 LOAD_ID = "_load_id"
+LOAD_ID_FORMAT = "yyyyMMdd'T'HHmmssSSSSSS"
 
 
 def load_id(c) -> "F.Column":
     """Partition value naming one load: its stamp as compact text."""
-    return F.date_format(c, "yyyyMMdd'T'HHmmssSSSSSS")
+    return F.date_format(c, LOAD_ID_FORMAT)
 
 
 def land_loads(df: DataFrame, path: str) -> None:
@@ -172,8 +173,13 @@ def land_loads(df: DataFrame, path: str) -> None:
     mark_created(path)
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """All landed loads of a snapshot table, schemas merged across loads."""
+def read_snapshots(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All landed loads of a snapshot table, schemas merged across loads.
+
+    A table without any load is empty if its ``schema`` is given, else an error.
+    """
+    if schema is not None and not landed_loads(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.option("mergeSchema", "true").parquet(path).drop(LOAD_ID)
 
 

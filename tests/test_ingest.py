@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from manaflow.jobs import sources as S
 from manaflow.plans import quality as Q
 from manaflow.plans.history import current_printing_state, merge_current
-from manaflow.schemas import PRINTING_SCHEMA, TEMPLATE_RECORD
+from manaflow.schemas import PRINTING_SCHEMA, TEMPLATE_PAGE_SCHEMA, TEMPLATE_RECORD
 from manaflow.sources.landing import landing_form, read_bulk_json, read_paged_json, stamp_load
 from manaflow.sources.raw import read_raw
 from manaflow.sources.tables import land_loads, read_snapshots
@@ -93,6 +93,23 @@ def test_broken_page_chain_is_not_landed(spark, scratch):
     assert checks == {1: True, 2: False}
 
 
+def test_template_on_two_pages_lands_once(spark, scratch):
+    # Made-up pages: id 1 comes twice alike, id 2 with two names.
+    stamp = dt.datetime(2026, 3, 1)
+    rows = [(stamp, "u1", "u2", 2, [(1, "A", None, None), (2, "B", None, None)]), (stamp, "u2", None, 2, [(2, "b", None, None), (1, "A", None, None)])]
+    df = spark.createDataFrame(rows, TEMPLATE_PAGE_SCHEMA)
+    df.write.parquet(f"{scratch}/src/template_pages.parquet")
+    landed = S.ingest_paged_templates(spark, f"{scratch}/src", root=f"{scratch}/out")
+    assert sorted((r.id, r.name) for r in landed.collect()) == [(1, "A"), (2, "B")]
+    assert [(r.id, r.versions) for r in spark.read.parquet(f"{scratch}/out/differing_records").collect()] == [(2, 2)]
+
+
+def test_no_valid_template_load_lands_nothing(spark, scratch):
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1), "u1", "u2", 1, [(1, "A", None, None)])], TEMPLATE_PAGE_SCHEMA)
+    df.write.parquet(f"{scratch}/src/template_pages.parquet")
+    assert S.ingest_paged_templates(spark, f"{scratch}/src", root=f"{scratch}/out").collect() == []
+
+
 def test_current_state_merge_ignores_arrival_order(spark, small_dir):
     rows = current_printing_state(read_raw(spark, small_dir, "printings"))
     loads = sorted(r[0] for r in rows.select("last_seen").distinct().collect())

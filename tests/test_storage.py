@@ -159,6 +159,22 @@ def test_union_batches_and_retention_filter(spark):
     b = spark.createDataFrame([(None, dt.date(2024, 2, 15), "x")], "id int, _partition_date date, extra string")
     both = union_batches([a, b])
     assert both.columns == ["id", "_partition_date", "extra"] and both.count() == 2
-    assert union_batches([]) is None
+    none = union_batches([], both.schema)
+    assert none.columns == both.columns and none.count() == 0 and union_batches([]).count() == 0
     assert [r.id for r in retain_days(both, dt.date(2024, 2, 15), 30).collect()] == [None]
     assert require_keys(both, ["id"]).count() == 1
+
+
+def test_retention_may_leave_nothing(spark, small_dir):
+    assert S.apply_retention(spark, small_dir, as_of="2030-01-01", days=30).collect() == []
+
+
+def test_missing_tables_have_their_declared_columns(spark, small_dir):
+    from manaflow.schemas import RAW_TABLE_SCHEMAS
+    from manaflow.sources.raw import read_raw, read_table_or_empty
+
+    for name, schema in RAW_TABLE_SCHEMAS.items():
+        present = read_raw(spark, small_dir, name).schema
+        assert [(f.name, f.dataType) for f in schema] == [(f.name, f.dataType) for f in present], name
+    assert {r["table"]: r.rows for r in S.read_back_raw_tables(spark, f"{small_dir}/none").collect()} == dict.fromkeys(
+        [*S.RAW_FEEDS, "missing_feed"], 0)
