@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from manaflow.functions.text import ntz_literal
 from manaflow.jobs.models import catalog_columns, models
+from manaflow.plans import decks, feeds as across
 from manaflow.plans import history as H
 from manaflow.plans import reports as RP
+from manaflow.plans import templates as T
 from manaflow.session import work_dir
 from manaflow.sources.raw import Feeds
 from manaflow.sources.tables import write_partitioned
@@ -117,6 +119,32 @@ def catalog_as_of(
     return catalog_columns(Models(feeds, as_of_date).mart_card_catalog())
 
 
+def cards_matching_templates(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The cards that satisfy each requirement template; ``<root>/unresolved`` lists the templates left out."""
+    m = models(spark, source_dir)
+    matched, left_out = T.cards_matching_templates(m.stg_templates(), m.stg_primary_cards())
+    left_out.write.mode("errorifexists").parquet(f"{root or work_dir(spark, 'templates')}/unresolved")
+    return matched
+
+
+def cheapest_combo_per_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cheapest combo for every effect and every set of deck colours."""
+    m = models(spark, source_dir)
+    costs = RP.combo_cost_from_cards(m.mart_card_combo_lookup(sort=False), m.mart_combo_analysis())
+    return decks.cheapest_combo_per_effect(m.stg_variants(), costs, m.stg_features())
+
+
+def feed_disagreements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where the two card feeds differ about a card that both know."""
+    m = models(spark, source_dir)
+    return across.feed_disagreements(m.stg_primary_cards(), m.stg_secondary_cards())
+
+
+def card_format_rotation_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cards that left Standard with the newest load, by set."""
+    return across.cards_rotated_out(Feeds(spark, source_dir).printings)
+
+
 # ---------------------------------------------------------------- history
 
 def snapshot_changes(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:

@@ -81,6 +81,14 @@ def _col_or_null(df: DataFrame, name: str, dtype: str = "string") -> Column:
 
 # ---------------------------------------------------------------- primary cards
 
+def newest_printings(printings: DataFrame) -> DataFrame:
+    """The raw row of each card's newest printing (see :func:`stage_primary_cards`)."""
+    return latest_per_key(
+        require_keys(printings, ["oracle_id"]), ["oracle_id"],
+        [F.col("released_at").desc_nulls_first(), F.col("_loaded_at").desc(), F.col("id").asc()],
+    )
+
+
 def stage_primary_cards(printings: DataFrame) -> DataFrame:
     """Newest printing per ``oracle_id`` with normalized statuses, prices and images.
 
@@ -89,11 +97,7 @@ def stage_primary_cards(printings: DataFrame) -> DataFrame:
     go to the latest load, then the smallest printing id. 55 columns, stamps
     dropped.
     """
-    p = require_keys(printings, ["oracle_id"])
-    p = latest_per_key(
-        p, ["oracle_id"],
-        [F.col("released_at").desc_nulls_first(), F.col("_loaded_at").desc(), F.col("id").asc()],
-    )
+    p = newest_printings(printings)
     return p.select(
         "oracle_id",
         F.col("id").alias("scryfall_id"),
@@ -120,6 +124,13 @@ def stage_primary_cards(printings: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- secondary cards
 
+def newest_combo_cards(combo_cards: DataFrame) -> DataFrame:
+    """The raw row that each card of the secondary feed currently has."""
+    return latest_per_key(
+        require_keys(combo_cards, ["oracleid"]), ["oracleid"], [F.col("_loaded_at").desc(), F.col("id").asc()]
+    )
+
+
 def stage_secondary_cards(combo_cards: DataFrame) -> DataFrame:
     """Current record per ``oracle_id`` of the secondary card feed; 46 columns.
 
@@ -127,8 +138,7 @@ def stage_secondary_cards(combo_cards: DataFrame) -> DataFrame:
     spaces, identity upper-cased, keyword text parsed into an array, boolean
     statuses mapped to ``LEGAL``/``NOT_LEGAL`` and prices typed.
     """
-    c = require_keys(combo_cards, ["oracleid"])
-    c = latest_per_key(c, ["oracleid"], [F.col("_loaded_at").desc(), F.col("id").asc()])
+    c = newest_combo_cards(combo_cards)
     images = []
     for side in ("front", "back"):
         for raw, std in SECONDARY_IMAGE_SIZES:
