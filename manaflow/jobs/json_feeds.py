@@ -63,7 +63,7 @@ def load_json_feeds(
     warehouse.publish("reports", "bulk_fetches", fetches)
     build_staging_layer(warehouse, landed)
     build_intermediate_layer(warehouse, as_of)
-    build_mart_layer(warehouse, as_of)
+    build_mart_layer(warehouse)
 
 
 def published_lookup(spark: SparkSession, database: str = "manaflow") -> DataFrame:

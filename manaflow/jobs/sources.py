@@ -352,7 +352,7 @@ def build_mart_layer_job(
     wh = Warehouse(spark, root or work_dir(spark, "warehouse"))
     build_staging_layer(wh, _raw_frames(Feeds(spark, source_dir)))
     build_intermediate_layer(wh, as_of)
-    build_mart_layer(wh, as_of)
+    build_mart_layer(wh)
     return _counts_frame(spark, wh, ["marts"], with_layer=False)
 
 
@@ -370,5 +370,5 @@ def refresh_all_layers(
     wh = Warehouse(spark, f"{root}/warehouse")
     build_staging_layer(wh, raw)
     build_intermediate_layer(wh, as_of)
-    build_mart_layer(wh, as_of)
+    build_mart_layer(wh)
     return _counts_frame(spark, wh, ["staging", "intermediate", "marts"], with_layer=True)

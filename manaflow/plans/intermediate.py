@@ -80,7 +80,7 @@ def card_attributes(primary: DataFrame, secondary: DataFrame, as_of=DEFAULT_AS_O
     """Every card in either staged feed with its derived card-level columns.
 
     Holds the unified columns, the normalized legalities and their counts and
-    the price metrics, except the peer statistics (see :func:`add_peer_stats`).
+    the price metrics, except the peer statistics (see :func:`card_base`).
     ``peer_set_name`` is the primary set name falling back to the secondary
     feed's latest printing set; it defines price peers.
     """
@@ -157,35 +157,27 @@ def card_attributes(primary: DataFrame, secondary: DataFrame, as_of=DEFAULT_AS_O
     return derived
 
 
-def add_peer_stats(attributes: DataFrame) -> DataFrame:
-    """Peer volatility and percentile over (``peer_set_name``, ``rarity``) by USD price.
+def card_base(primary: DataFrame, secondary: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """:func:`card_attributes` plus peer volatility and percentile.
 
-    ``price_volatility`` is the peers' rounded sample deviation, shown only
-    for cards with at least two price sources.
+    Peers share ``peer_set_name`` and ``rarity`` and are compared by USD price.
+    ``price_volatility`` is their rounded sample deviation, shown only for cards
+    with at least two price sources. The statistics read their peers several
+    times, so the four columns they need are stored once; texts, images and all
+    other columns are not.
     """
+    attributes = card_attributes(primary, secondary, as_of)
+    peers = materialize(attributes.select("oracle_id", "peer_set_name", "rarity", "price_usd"))
     stats = with_peer_stats(
-        attributes, ["peer_set_name", "rarity"], "price_usd",
+        peers, ["peer_set_name", "rarity"], "price_usd",
         stddev_col="_peer_stddev", rank_col="price_percentile_in_set_rarity",
-    )
-    return stats.withColumn(
+    ).select("oracle_id", "_peer_stddev", "price_percentile_in_set_rarity")
+    return attributes.join(stats, "oracle_id", "left").withColumn(
         "price_volatility",
         F.when(F.col("price_source_count") >= 2, F.round(F.col("_peer_stddev"), 2)),
     ).drop("_peer_stddev")
 
 
-def card_base(primary: DataFrame, secondary: DataFrame, as_of=DEFAULT_AS_OF, cut_lineage: bool = True) -> DataFrame:
-    """:func:`card_attributes` plus peer statistics.
-
-    The attributes feed three branches (the rows and two peer aggregates);
-    with ``cut_lineage`` they are checkpointed once so the raw feeds are
-    scanned and de-duplicated a single time.
-    """
-    attributes = card_attributes(primary, secondary, as_of)
-    if cut_lineage:
-        attributes = materialize(attributes)
-    return add_peer_stats(attributes)
-
-
 def unified_cards(base: DataFrame) -> DataFrame:
     """One merged record per card, primary values first; 73 columns."""
     return base.select(*UNIFIED_COLUMNS)

@@ -87,10 +87,22 @@ def build_intermediate_layer(wh: Warehouse, as_of=I.DEFAULT_AS_OF) -> dict[str,
     return out
 
 
-def build_mart_layer(wh: Warehouse, as_of=I.DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """Publish the five marts; the lookup is stored in lookup order."""
-    primary, secondary = wh.read("staging", "stg_primary_cards"), wh.read("staging", "stg_secondary_cards")
-    base = I.card_base(primary, secondary, as_of)
+def published_cards(wh: Warehouse) -> DataFrame:
+    """All card columns of the intermediate layer side by side.
+
+    Where tables share a column, the unified cards' one counts: the price
+    analysis names the set that a card's price peers share.
+    """
+    out = wh.read("intermediate", "int_unified_cards")
+    for name in ("int_card_legalities", "int_price_analysis"):
+        more = wh.read("intermediate", name)
+        out = out.join(more.select("oracle_id", *[c for c in more.columns if c not in out.columns]), "oracle_id")
+    return out
+
+
+def build_mart_layer(wh: Warehouse) -> dict[str, DataFrame]:
+    """Publish the five marts from the intermediate layer; the lookup is stored in lookup order."""
+    base = published_cards(wh)
     out = {"mart_card_catalog": wh.publish("marts", "mart_card_catalog", M.card_catalog(base))}
     out["mart_format_legalities"] = wh.publish("marts", "mart_format_legalities", M.format_legalities(base))
     catalog = out["mart_card_catalog"]
