@@ -27,6 +27,8 @@ BANDS, ROWS = 28, 5
 BASE = 1.02
 TOP = (1 << 16) - 2
 HUB_ROUNDS = 3
+# Members of a bucket that are compared with one another at once; bounds the memory of a task, not the pairs.
+CHUNK = 512
 SLACK = 0.15
 _SEEDS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -78,10 +80,9 @@ def _sketches(texts: list[str | None]) -> dict[str, list]:
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """The (a, b) pairs that can be ``percent`` similar by their sizes and sketches.
+    """The (a, b) pairs that can be ``percent`` similar by their sketches.
 
-    The sizes give an exact bound. The estimate may fall short of the true
-    similarity by ``SLACK``.
+    The estimate may fall short of the true similarity by ``SLACK``.
     """
     floor = percent / 100 - SLACK
 
@@ -97,10 +98,7 @@ def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(keep)
 
     side = sketches.select("doc_id", "registers", "n_shingles")
-    both = (
-        pairs.join(side.toDF("a", "ra", "na"), "a").join(side.toDF("b", "rb", "nb"), "b")
-        .filter(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    )
+    both = pairs.join(side.toDF("a", "ra", "na"), "a").join(side.toDF("b", "rb", "nb"), "b")
     return both.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(run, "a bigint, b bigint")
 
 
@@ -136,11 +134,13 @@ def _open_buckets(members: DataFrame) -> DataFrame:
     ``mates`` is how many documents share the bucket.
     """
     spread = members.groupBy("bucket").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.count(F.lit(1)).alias("mates"))
-    return members.select("bucket", "doc_id", "part").join(spread.filter("lo < hi").select("bucket", "mates"), "bucket")
+    return members.select("bucket", "doc_id", "size", "part").join(spread.filter("lo < hi").select("bucket", "mates"), "bucket")
+
 
+def _with_hub(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """(a, b): each member with one central document of its bucket, if that is in another component.
 
-def _with_hub(members: DataFrame, turn: int) -> DataFrame:
-    """Each member with one central document of its bucket, if that is in another component.
+    Pairs whose sizes alone rule out a link are left out.
 
     Copies with different edits resemble their common original more than one
     another, and the original sits in the fullest buckets. The first turn
@@ -148,21 +148,84 @@ def _with_hub(members: DataFrame, turn: int) -> DataFrame:
     """
     weights = members.groupBy("doc_id").agg(F.sum("mates").alias("weight"))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(turn)), F.lit(1 << 30)) / F.lit(float(1 << 30)) if turn else F.lit(1.0)
-    hub = F.max(F.struct(F.col("weight") * draw, "doc_id", "part")).alias("hub")
+    hub = F.max(F.struct(F.col("weight") * draw, "doc_id", "size", "part")).alias("hub")
     hubs = members.join(weights, "doc_id").groupBy("bucket").agg(hub)
-    hubs = hubs.select("bucket", F.col("hub.doc_id").alias("other"), F.col("hub.part").alias("other_part"))
-    return members.join(hubs, "bucket").filter("part <> other_part")
-
-
-def _all_apart(members: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members from different components.
-
-    Members meet the other components of their bucket first, so no pair
-    within a component is ever formed.
+    apart = members.join(hubs, "bucket").filter("part <> hub.part")
+    alike = apart.filter(100 * F.least("size", "hub.size") >= percent * F.greatest("size", "hub.size"))
+    return alike.select(F.least("doc_id", "hub.doc_id").alias("a"), F.greatest("doc_id", "hub.doc_id").alias("b")).distinct()
+
+
+def _block_ends(table: pa.Table) -> list[int]:
+    """Where the blocks of a sorted table begin, and its end."""
+    keys = np.stack([table.column(c).to_numpy() for c in ("bucket", "low", "high")])
+    return [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist(), len(table)]
+
+
+def _index_pairs(chunk: np.ndarray, low: np.ndarray, high: np.ndarray, ends: list[int], at_once: int = 1 << 17):
+    """Row numbers of all pairs to compare within the blocks, some blocks at a time."""
+    ones, others, size = [], [], 0
+    for start, stop in zip(ends, ends[1:]):
+        left = start + np.flatnonzero(chunk[start:stop] == low[start])
+        right = start + np.flatnonzero(chunk[start:stop] == high[start])
+        one, other = np.repeat(left, len(right)), np.tile(right, len(left))
+        if low[start] == high[start]:
+            one, other = one[one < other], other[one < other]
+        ones.append(one)
+        others.append(other)
+        size += len(one)
+        if size > at_once:
+            yield np.concatenate(ones), np.concatenate(others)
+            ones, others, size = [], [], 0
+    if ones:
+        yield np.concatenate(ones), np.concatenate(others)
+
+
+def _likely_apart(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """(a, b): all pairs of a bucket's members from different components that can be ``percent`` similar.
+
+    Members are dealt into chunks, and every two chunks of a bucket meet in one
+    block. There all sketches are compared at once and only likely pairs leave,
+    so what travels grows with members times chunks, not with pairs. A pair
+    that shares several buckets is judged in the first of them.
     """
-    others = members.select("bucket", F.col("part").alias("other_part")).distinct()
-    apart = members.join(others, "bucket").filter("part < other_part")
-    return apart.join(members.select("bucket", "doc_id", "part").toDF("bucket", "other", "other_part"), ["bucket", "other_part"])
+    floor = percent / 100 - SLACK
+
+    def run(batches):
+        waiting = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            waiting = table if waiting is None else pa.concat_tables([waiting, table]).combine_chunks()
+            ends = _block_ends(waiting)
+            yield from likely(waiting.slice(0, ends[-2]), ends[:-1])
+            waiting = waiting.slice(ends[-2])  # the last block may go on in the next batch
+        if waiting is not None and len(waiting):
+            yield from likely(waiting, _block_ends(waiting))
+
+    def likely(table, ends):
+        if not len(table):
+            return
+        ids, part, size, band, chunk, low, high = (table.column(c).to_numpy() for c in ("doc_id", "part", "size", "band", "chunk", "low", "high"))
+        registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(len(ids), BANDS, ROWS)
+        for one, other in _index_pairs(chunk, low, high, ends):
+            fits = (part[one] != part[other]) & (100 * np.minimum(size[one], size[other]) >= percent * np.maximum(size[one], size[other]))
+            one, other = one[fits], other[fits]
+            for start in range(0, len(one), 1 << 14):
+                i, j = one[start : start + (1 << 14)], other[start : start + (1 << 14)]
+                first = (registers[i] == registers[j]).all(axis=2).argmax(axis=1) == band[i]
+                i, j = i[first], j[first]
+                flat = registers.reshape(len(ids), -1)
+                near = estimate(flat[i], flat[j], size[i].astype(float), size[j].astype(float)) >= floor
+                a, b = ids[i[near]], ids[j[near]]
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+    chunks = F.ceil(F.col("mates") / CHUNK).cast("int")
+    dealt = members.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks).cast("int")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), chunks - 1)))
+    blocks = dealt.join(sketches.select("doc_id", "registers", F.posexplode("bands").alias("band", "bucket")), ["doc_id", "bucket"]).select(
+        "bucket", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "doc_id", "size", "part", "band", "registers"
+    )
+    together = blocks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
+    return together.mapInArrow(run, "a bigint, b bigint").distinct()
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -188,18 +251,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     chosen = materialize(
         filled.join(copies.filter("doc_id = first_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id", *same])
     )
-    members = chosen.select(F.explode("bands").alias("bucket"), "doc_id", F.col("doc_id").alias("part"))
+    members = chosen.select(F.explode("bands").alias("bucket"), "doc_id", F.col("n_shingles").alias("size"), F.col("doc_id").alias("part"))
 
     links = copies.filter("doc_id <> first_id").toDF("a", "b")
     members = materialize(_open_buckets(members))
     for turn in range(HUB_ROUNDS + 1):
-        pairs = _with_hub(members, turn) if turn < HUB_ROUNDS else _all_apart(members)
-        pairs = pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
-        likely = materialize(_likely(pairs, chosen, percent))
+        if turn < HUB_ROUNDS:
+            likely = materialize(_likely(_with_hub(members, turn, percent), chosen, percent))
+        else:
+            likely = materialize(_likely_apart(members, chosen, percent))
         links = materialize(links.union(_confirmed(likely, texts, percent)))
         labels = linked_components(links, "a", "b").toDF("doc_id", "component")
         if turn < HUB_ROUNDS:
-            placed = members.join(labels, "doc_id", "left").select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("part"))
+            placed = members.join(labels, "doc_id", "left").select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("part"))
             members = materialize(_open_buckets(placed))
             if members.isEmpty():
                 break

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from manaflow.llm import jobs
+from manaflow.llm import jobs, near
 from manaflow.llm.chat import ChatTemplate
 from manaflow.llm.decontaminate import benchmark_overlap
 from manaflow.llm.exact import exact_duplicates
@@ -53,7 +53,10 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-def test_near_duplicates_match_all_pairs(spark, texts):
+@pytest.mark.parametrize("hub_rounds, chunk", [(3, 512), (0, 3)])
+def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, hub_rounds, chunk):
+    monkeypatch.setattr(near, "HUB_ROUNDS", hub_rounds)
+    monkeypatch.setattr(near, "CHUNK", chunk)
     sets = {}
     for i, text in texts:
         w = words_of(text)
