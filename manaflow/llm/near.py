@@ -221,8 +221,9 @@ def _likely_apart(members: DataFrame, sketches: DataFrame, percent: int) -> Data
     chunks = F.ceil(F.col("mates") / CHUNK).cast("int")
     dealt = members.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), chunks - 1)))
-    blocks = dealt.join(sketches.select("doc_id", "registers", F.posexplode("bands").alias("band", "bucket")), ["doc_id", "bucket"]).select(
-        "bucket", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "doc_id", "size", "part", "band", "registers"
+    band = F.expr("array_position(bands, bucket) - 1").alias("band")
+    blocks = dealt.join(sketches.select("doc_id", "registers", "bands"), "doc_id").select(
+        "bucket", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "doc_id", "size", "part", band, "registers"
     )
     together = blocks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
     return together.mapInArrow(run, "a bigint, b bigint").distinct()
