@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from manaflow.operators.materialize import materialize
 
+LINKS_PER_TASK = 250_000
+
 # ---------------------------------------------------------------- linked lists
 
 def chain_lengths(links: DataFrame, group: str, node: str, nxt: str) -> DataFrame:
@@ -84,7 +86,8 @@ def linked_components(edges: DataFrame, left: str, right: str) -> DataFrame:
             large.join(least, "node").select(F.col("component").alias("node"), F.col("_least").alias("component"))
             .filter("node <> component")
         )
-        links = materialize(small.union(least).distinct())
+        # Rounds never add links, so the last count tells how few tasks are enough.
+        links = materialize(small.union(least).distinct().coalesce(1 + now[0] // LINKS_PER_TASK))
     return links
 
 
