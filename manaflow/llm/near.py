@@ -29,6 +29,7 @@ TOP = (1 << 16) - 2
 HUB_ROUNDS = 3
 # Members of a bucket that are compared with one another at once; bounds the memory of a task, not the pairs.
 CHUNK = 512
+ROWS_PER_TASK = 250_000
 SLACK = 0.15
 _SEEDS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -128,6 +129,12 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return both.select("a", "b", "ta", "tb").mapInArrow(run, "a bigint, b bigint").distinct()
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` stored, and read back in as few tasks as their number needs; each task of a later shuffle leaves files."""
+    stored = materialize(rows)
+    return stored.coalesce(1 + stored.count() // ROWS_PER_TASK)
+
+
 def _open_buckets(members: DataFrame) -> DataFrame:
     """(bucket, doc_id, part, mates) for buckets whose documents are not all in one component yet.
 
@@ -255,17 +262,17 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     members = chosen.select(F.explode("bands").alias("bucket"), "doc_id", F.col("n_shingles").alias("size"), F.col("doc_id").alias("part"))
 
     links = copies.filter("doc_id <> first_id").toDF("a", "b")
-    members = materialize(_open_buckets(members))
+    members = _stored(_open_buckets(members))
     for turn in range(HUB_ROUNDS + 1):
         if turn < HUB_ROUNDS:
             likely = materialize(_likely(_with_hub(members, turn, percent), chosen, percent))
         else:
             likely = materialize(_likely_apart(members, chosen, percent))
-        links = materialize(links.union(_confirmed(likely, texts, percent)))
+        links = _stored(links.union(_confirmed(likely, texts, percent)))
         labels = linked_components(links, "a", "b").toDF("doc_id", "component")
         if turn < HUB_ROUNDS:
             placed = members.join(labels, "doc_id", "left").select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("part"))
-            members = materialize(_open_buckets(placed))
+            members = _stored(_open_buckets(placed))
             if members.isEmpty():
                 break
     return sketches.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(
