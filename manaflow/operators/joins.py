@@ -53,10 +53,12 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"_r_{k}" for k in keys])
 
 
-def small_side(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Mark a stored join side for broadcast if it has at most ``max_rows`` rows.
+def small_side(df: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark a stored join side for broadcast if its values take at most ``max_bytes``.
 
     A larger side is returned as it is and joined by shuffling. ``df`` should
-    be narrow and already materialised, because its rows are counted.
+    be narrow and already materialised, because all its rows are measured.
     """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    values = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) for c in df.columns]
+    size = df.agg(F.sum(sum(values, F.lit(8 * len(values))))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
