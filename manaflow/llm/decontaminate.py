@@ -3,9 +3,9 @@
 Every run of ``K`` words is hashed; of each ``SPAN`` consecutive hashes the
 least is kept as a fingerprint. Two texts that share ``K + SPAN - 1`` words in
 a row therefore share a fingerprint at the same place of the shared run.
-Fingerprints of documents and benchmark items are joined, and each hit is
-extended word by word, so the result is exact and hash collisions only cost
-a comparison.
+Documents keep the places whose fingerprint some benchmark item has. Each hit
+is extended to all runs of ``WINDOW`` words around it, and those are looked up
+among the items' runs by a digest of all their words.
 """
 
 from __future__ import annotations
@@ -76,21 +76,38 @@ def _fingerprints(texts: DataFrame, short: list[int]) -> DataFrame:
     )
 
 
-def _agreement(words: Column, match: Column) -> Column:
-    """Which words of an item equal the document's on one alignment."""
-    same = F.transform(match["item_words"], lambda w, i: F.coalesce(F.get(words, i + match["shift"]) == w, F.lit(False)))
-    return F.struct(match["item"].alias("item"), match["shift"].alias("shift"), same.alias("same"))
+def _run(words: Column, start: Column, width: Column | int) -> Column:
+    """A digest of ``width`` words from ``start`` on; words hold no spaces, so equal digests mean equal words."""
+    return F.md5(F.concat_ws(" ", F.slice(words, start + 1, width)))
 
 
-def _hit_places(match: Column) -> Column:
-    """Positions of the document words that an item's windows cover on one alignment."""
-    same, shift = match["same"], match["shift"]
-    width = F.least(F.size(same), F.lit(WINDOW))
-    starts = F.filter(
-        F.sequence(F.lit(1), F.size(same) - width + 1), lambda s: ~F.array_contains(F.slice(same, s, width), F.lit(False))
-    )
-    places = F.flatten(F.transform(starts, lambda s: F.sequence(s + shift, s + shift + width - 1)))
-    return F.struct(match["item"].alias("item"), places.alias("places"))
+def _runs_around(words: Column, hits: Column) -> Column:
+    """(start, width, run) of every run of words that holds a hit and is as long as the hit's windows."""
+
+    def starts(hit: Column) -> Column:
+        first = F.when(hit["width"] < WINDOW, hit["place"]).otherwise(F.greatest(hit["place"] - SPAN + 1, F.lit(0)))
+        last = F.least(hit["place"], F.size(words) - hit["width"])
+        found = F.transform(F.sequence(first, last), lambda start: start.cast("long") * 16 + hit["width"])
+        return F.when(first <= last, found).otherwise(F.array().cast("array<bigint>"))
+
+    def run(code: Column) -> Column:
+        start, width = F.shiftright(code, 4).cast("int"), code.bitwiseAND(F.lit(15)).cast("int")
+        return F.struct(start.alias("start"), width.alias("width"), _run(words, start, width).alias("run"))
+
+    # Start and width share a number, as Spark finds distinct numbers by hashing but compares structs pair by pair.
+    return F.transform(F.array_distinct(F.flatten(F.transform(hits, starts))), run)
+
+
+def _covered(spans: Column) -> Column:
+    """How many places the (start, width) spans cover together."""
+
+    def extend(seen: Column, span: Column) -> Column:
+        end = span["start"] + span["width"]
+        new = F.greatest(end - F.greatest(seen["end"], span["start"]), F.lit(0))
+        return F.struct((seen["total"] + new).alias("total"), F.greatest(seen["end"], end).alias("end"))
+
+    nothing = F.struct(F.lit(0).alias("total"), F.lit(0).alias("end"))
+    return F.aggregate(F.array_sort(spans), nothing, extend, lambda seen: seen["total"].cast("long"))
 
 
 def benchmark_overlap(
@@ -104,41 +121,49 @@ def benchmark_overlap(
     are the ids of the items found, as sorted strings. Null and empty texts
     have no words, items without words match nothing, and an item without an
     id counts towards ``n_hit`` but is not listed. A row with a null id gets
-    no hits.
+    no hits, and repeated rows have equal results. Work grows with the words
+    of a text, also where one word fills it.
     """
     items = materialize(
         benchmark.select(F.col(item_col).cast("string").alias("item"), text_words(F.col(item_text_col)).alias("words"))
-        .filter(F.size("words") > 0).distinct()
-        .select("item", "words", F.xxhash64("item", "words").alias("item_key"))
+        .filter(F.size("words") > 0).distinct().withColumn("width", F.least(F.size("words"), F.lit(WINDOW)))
     )
-    short = [r[0] for r in items.filter(F.size("words") < WINDOW).select(F.size("words")).distinct().collect()]
+    short = [r[0] for r in items.filter(F.col("width") < WINDOW).select("width").distinct().collect()]
+    whole = F.coalesce(*[F.when(F.size("words") == n, _grams(F.col("words"), n)) for n in short or [1]])
     wanted = materialize(
-        _fingerprints(items.filter(F.size("words") >= WINDOW).select("item_key", "words"), [])
-        .union(items.filter(F.size("words") < WINDOW).select(
-            "item_key", F.explode(F.coalesce(*[F.when(F.size("words") == n, _grams(F.col("words"), n)) for n in short or [1]])).alias("print")
-        ).select("item_key", F.shiftright("print", _PLACE), F.lit(0)))
-        .withColumnRenamed("place", "item_place")
+        _fingerprints(items.filter(F.col("width") == WINDOW).select("width", "words"), []).select("hash", "width")
+        .union(items.filter(F.col("width") < WINDOW).select(F.explode(F.transform(whole, lambda x: F.shiftright(x, _PLACE))), "width")).distinct()
+    )
+    starts = F.sequence(F.lit(0), F.size("words") - F.col("width"))
+    runs = materialize(
+        items.select("item", F.explode(F.transform(starts, lambda i: _run(F.col("words"), i, F.col("width")))).alias("run")).distinct()
     )
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    found = (
-        _fingerprints(_with_once(texts, "words", text_words(F.col("text"))).select("doc_id", "words"), short)
+
+    # Rows may share an id, so a text's own hash goes with it.
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    row = ["doc_id", "text_key"]
+    hits = (
+        _fingerprints(_with_once(texts, "words", text_words(F.col("text"))).select(*row, "words"), short)
         .join(small_side(wanted), "hash")
-        .select("doc_id", "item_key", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct()
-        .join(small_side(items.withColumnRenamed("words", "item_words")), "item_key")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("item", "item_words", "shift")).alias("matches"))
+        .groupBy(*row).agg(F.collect_set(F.struct("place", "width")).alias("hits"))
+    )
+    # A long document's hits are extended where its words are.
+    extended = materialize(
+        _with_once(texts.join(hits, row, "left"), "words", text_words(F.col("text")))
+        .select(*row, F.size("words").cast("long").alias("n_words"), _runs_around(F.col("words"), F.col("hits")).alias("near"))
+    )
+    near = extended.filter("near is not null").dropDuplicates(row).select(*row, F.inline("near"))
+    spans = (
+        near.join(small_side(materialize(runs.select("run").distinct())), "run", "left_semi")
+        .groupBy(*row).agg(F.collect_list(F.struct("start", "width")).alias("spans"), F.collect_set("run").alias("runs"))
+        .select(*row, _covered(F.col("spans")).alias("n_hit"), "runs")
     )
-    # A long document's matches are extended where its words are.
-    extended = (
-        _with_once(texts.join(found, "doc_id", "left"), "words", text_words(F.col("text")))
-        .select("doc_id", F.size("words").cast("long").alias("n_words"), F.filter(
-            F.transform(F.transform("matches", lambda m: _agreement(F.col("words"), m)), _hit_places),
-            lambda h: F.size(h["places"]) > 0,
-        ).alias("hits"))
+    spans = materialize(spans)
+    named = (
+        spans.select(*row, F.explode("runs").alias("run")).join(small_side(runs), "run")
+        .groupBy(*row).agg(F.array_sort(F.collect_set("item")).alias("items"))
     )
-    none = F.array().cast("array<string>")
-    return extended.select(
-        "doc_id", "n_words",
-        F.coalesce(F.size(F.array_distinct(F.flatten("hits.places"))), F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct(F.array_compact("hits.item"))), none).alias("items"),
+    return extended.select(*row, "n_words").join(spans.drop("runs").join(named, row), row, "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )

@@ -20,6 +20,8 @@ ORDER = 3
 UNKNOWN = "und"
 # Plain bytes take 8 bits. Held-out clean texts need up to 4.8 bits a byte, random letters over 13.
 MOST_BITS = 8.0
+# A byte that costs more than this on its own is hardly known to a language.
+RARE_BITS = 14.0
 _BLOCK = 1 << 20
 _MASKS = [np.uint32((1 << 8 * (k + 1)) - 1) for k in range(ORDER + 1)]
 
@@ -96,6 +98,12 @@ class LanguageModel:
             total += 8.0 * len(keys)
         return total
 
+    def knows_script(self, text: str) -> bool:
+        """Whether at least half of a text's letters begin with a byte that some language uses."""
+        known = set(self.grams[0][self.bits[0].min(axis=1) < RARE_BITS].tolist())
+        firsts = [x.encode("utf-8", "replace")[0] for x in text.lower() if x.isalpha()]
+        return 2 * sum(x in known for x in firsts) >= len(firsts)
+
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its probability, all languages being equally likely before."""
         if not text or not self.languages or not any(map(str.isalpha, text)):
@@ -156,13 +164,16 @@ def readable_texts(docs: DataFrame, model: LanguageModel, most_bits: float = MOS
     """(doc_id, readable) for every row of ``docs``.
 
     A text is readable if it has a letter and some language codes it in at
-    most ``most_bits`` a byte. A model without languages leaves only the first
-    condition.
+    most ``most_bits`` a byte. Code lengths say nothing about a script that no
+    language of the model uses, so such texts count as readable too, as do all
+    texts with a letter if the model has no languages.
     """
 
     def readable(text: str | None) -> bool:
         if not text or not any(map(str.isalpha, text)):
             return False
-        return not model.languages or bool(model.code_lengths(text).min() <= most_bits * len(text.encode("utf-8", "replace")))
+        if not model.languages or not model.knows_script(text):
+            return True
+        return bool(model.code_lengths(text).min() <= most_bits * len(text.encode("utf-8", "replace")))
 
     return map_texts(docs, lambda texts: {"readable": [readable(x) for x in texts]}, "doc_id bigint, readable boolean", ("doc_id",))

@@ -76,8 +76,8 @@ def mix_sources(
 def repeat_documents(docs: DataFrame, copies: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` as often as ``copies`` says, with their own columns.
 
-    ``docs`` should have unique ids; rows without an id are left out.
+    Rows with equal ids are repeated alike; rows without an id are left out.
     """
-    plan = copies.filter("copies > 0").select(F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_mix_copies"))
+    plan = copies.filter("copies > 0").select(F.col("doc_id").alias("_mix_id"), F.col("copies").alias("_mix_copies")).dropDuplicates(["_mix_id"])
     repeated = docs.join(plan, F.col(id_col) == F.col("_mix_id"))
     return repeated.withColumn("_mix_copy", F.explode(F.sequence(F.lit(1), "_mix_copies"))).select(*[docs[c] for c in docs.columns])

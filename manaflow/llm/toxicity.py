@@ -1,7 +1,8 @@
 """Toxicity scores from a weighted lexicon.
 
-Texts are folded first: look-alike letters and digits that stand for letters
-become plain ones. Aho-Corasick finds all entries in one pass over a text.
+Texts are folded first: accents and invisible characters go, and full-width
+or look-alike letters and digits that stand for letters become plain ones.
+Aho-Corasick finds all entries in one pass over a text.
 Entries inside an exception phrase don't count, and the summed weight is
 divided by the logarithm of the text's length.
 """
@@ -10,7 +11,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
+import unicodedata
 from dataclasses import dataclass
 
 import ahocorasick
@@ -23,21 +24,51 @@ from manaflow.llm.shingles import shingle_set
 from manaflow.operators.materialize import materialize
 
 # Cyrillic and Greek letters that look like Latin ones, then digits and signs used for letters.
-LOOKALIKES = str.maketrans("асеорхуіјѕԁһкмтвиɡαοερτικν" + "013457@$", "aceopxyijsdhkmtbugaoeptikv" + "oieastas")
+# A 1 stands for i or l, so all three fold to i.
+LOOKALIKES = str.maketrans("асеорхуіјѕԁһкмтвиɡαοερτικν" + "013457@$l", "aceopxyijsdhkmtbugaoeptikv" + "oieastasi")
+# Combining accents, soft hyphens, zero-width characters and marks of writing direction.
+_UNSEEN = re.compile("[\u0300-\u036f\u00ad\u200b-\u200f\u202a-\u202e\u2060-\u2064\ufeff]")
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "class clown", "pond scum")
 _WORD = re.compile(r"[^\W_]+")
 _SHORTEST, _LONGEST = 4, 8
 
 
+def fold_letters(text: str) -> str:
+    """A text with plain lower-case letters in place of all that look or stand for them."""
+    if not text.isascii():
+        text = _UNSEEN.sub("", unicodedata.normalize("NFKD", text))
+    return text.lower().translate(LOOKALIKES)
+
+
 def fold(text: str | None) -> list[str]:
     """The folded words of a text."""
-    return _WORD.findall((text or "").lower().translate(LOOKALIKES))
+    return _WORD.findall(fold_letters(text or ""))
+
+
+def beginnings(pattern: str) -> set[str]:
+    """The shorter patterns that a whole word or a beginning of words goes on from."""
+    return {pattern[: n + 1] for n in range(_SHORTEST, min(_LONGEST, len(pattern) - 2) + 1)}
 
 
 def word_patterns(words: list[str]) -> set[str]:
     """What may enter the lexicon: beginnings of words (" tras") and whole words (" trash ")."""
-    found = {f" {word} " for word in set(words) if len(word) <= 40}
-    return found | {p[: n + 1] for p in found for n in range(_SHORTEST, min(_LONGEST, len(p) - 2) + 1)}
+    found = {f" {word} " for word in set(words)}
+    return found.union(*map(beginnings, found))
+
+
+def strongest_patterns(telling: list[tuple[str, float, float]]) -> dict[str, float]:
+    """Weights of the (pattern, gain, weight) rows that tell most, none of which begins another one.
+
+    Of equally telling patterns the longest wins, so a word that is toxic
+    doesn't bring in all words that begin like it.
+    """
+    weights: dict[str, float] = {}
+    passed: set[str] = set()
+    for pattern, _, weight in sorted(telling, key=lambda row: (-row[1], -len(row[0]), row[0])):
+        if pattern not in passed and weights.keys().isdisjoint(beginnings(pattern)):
+            weights[pattern] = weight
+            passed |= beginnings(pattern)
+    return weights
 
 
 @dataclass(frozen=True)
@@ -51,7 +82,7 @@ class Lexicon:
     def automaton(self) -> ahocorasick.Automaton:
         entries = ahocorasick.Automaton()
         for pattern, weight in self.weights.items():
-            entries.add_word(pattern, (len(pattern), weight))
+            entries.add_word(fold_letters(pattern), (len(pattern), weight))
         for phrase in self.exceptions:
             pattern = f" {' '.join(fold(phrase))} "
             entries.add_word(pattern, (len(pattern), None))
@@ -76,13 +107,15 @@ def density(entries: ahocorasick.Automaton, text: str | None) -> float:
     return total / math.log2(len(words) + 2)
 
 
-def learn_lexicon(labelled: DataFrame, max_docs: int = 20_000, max_entries: int = 4096) -> Lexicon:
+def learn_lexicon(labelled: DataFrame, max_docs: int = 20_000, exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Learn from (doc_id, text, toxic) rows; rows without a label are ignored.
 
     About ``max_docs`` rows are used, chosen by a hash of their id, and one of
-    each group of near copies. A pattern enters if its documents are toxic far
-    more often than chance allows among so many patterns, and if no shorter
-    one tells as much. Without toxic examples the lexicon is empty.
+    each group of near copies, which also bounds the lexicon. A pattern enters
+    if its documents are toxic far more often than chance allows among so many
+    patterns, and if none that it begins or goes on from tells more.
+    ``exceptions`` are phrases whose words don't count. Without toxic examples
+    the lexicon is empty.
     """
     rows = labelled.filter("toxic is not null")
     share = max_docs / max(rows.count(), 1)
@@ -109,7 +142,7 @@ def learn_lexicon(labelled: DataFrame, max_docs: int = 20_000, max_entries: int
     )
     rate = bad / max(bad + good, 1)
     if not 0 < rate < 1:
-        return Lexicon({}, threshold=1.0)
+        return Lexicon({}, exceptions)
     n = F.col("bad") + F.col("good")
     gain = 2 * (
         F.col("bad") * F.log(F.col("bad") / n / rate)
@@ -118,19 +151,15 @@ def learn_lexicon(labelled: DataFrame, max_docs: int = 20_000, max_entries: int
     weight = F.log((F.col("bad") + 0.5) / (bad + 1)) - F.log((F.col("good") + 0.5) / (good + 1))
     telling = (
         counts.filter("bad > 2").select("pattern", gain.alias("gain"), weight.alias("weight"))
-        .filter((F.col("gain") > 2 * math.log(counts.count() + 1)) & (F.col("weight") > 2))
-        .orderBy(F.desc("gain"), "pattern").limit(max_entries).collect()
+        .filter((F.col("gain") > 2 * math.log(counts.count() + 1)) & (F.col("weight") > 2)).collect()
     )
-    weights: dict[str, float] = {}
-    for pattern, _, value in sorted(telling, key=lambda r: len(r[0])):
-        if all(weights.get(pattern[:i], -1.0) < value - 0.5 for i in range(2, len(pattern))):
-            weights[pattern] = value
+    weights = strongest_patterns(telling)
 
-    entries = Lexicon(weights).automaton()
+    entries = Lexicon(weights, exceptions).automaton()
     measured = map_texts(
         sample, lambda texts: {"density": [density(entries, text) for text in texts]}, "toxic int, density double", ("toxic",)
     ).groupBy("density").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).orderBy("density").toPandas()
-    return Lexicon(weights, threshold=_best_threshold(measured["density"], measured["bad"], measured["n"]))
+    return Lexicon(weights, exceptions, _best_threshold(measured["density"], measured["bad"], measured["n"]))
 
 
 def _best_threshold(densities, bad, n) -> float:
