@@ -20,8 +20,14 @@ from manaflow.session import work_dir
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``row_id`` shared only by equal rows; ``doc_id`` may be null or stand for several texts."""
-    return docs.withColumn("row_id", F.xxhash64(*docs.columns))
+    """(row_id, doc_id, text, source, doc): the whole row as ``doc``, with an id shared only by equal rows.
+
+    ``doc_id`` may be null or stand for several texts, and further columns may have any name and type.
+    """
+    whole = {f.name: F.col("`" + f.name.replace("`", "``") + "`") for f in docs.schema.fields}
+    # Maps have no hash; their JSON form has.
+    hashed = [F.to_json(F.struct(whole[f.name])) if "map<" in f.dataType.simpleString() else whole[f.name] for f in docs.schema.fields]
+    return docs.select(F.xxhash64(*hashed).alias("row_id"), "doc_id", "text", "source", F.struct(*whole.values()).alias("doc"))
 
 
 def texts_by_row(rows: DataFrame) -> DataFrame:
@@ -33,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     model = train_languages(docs.select("doc_id", "text", "lang"))
     rows = with_row_ids(docs)
     known = readable_texts(texts_by_row(rows), model).filter("readable").select(F.col("doc_id").alias("row_id"))
-    return rows.join(known, "row_id", "left_semi").select(docs.columns)
+    return rows.join(known, "row_id", "left_semi").select("doc.*")
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -42,7 +48,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
     groups = near_duplicates(texts_by_row(rows), percent=80).select(F.col("doc_id").alias("row_id"), "component_id").distinct()
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_id")
     first = rows.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
-    return rows.join(first.select("first.row_id"), "row_id", "left_semi").dropDuplicates(["row_id"]).select(docs.columns)
+    return rows.join(first.select("first.row_id"), "row_id", "left_semi").dropDuplicates(["row_id"]).select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -50,14 +56,14 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
     rows = with_row_ids(docs)
     found = benchmark_overlap(texts_by_row(rows), jobs.read(spark, source_dir, "benchmark"))
     leaks = found.filter("n_hit > 0").select(F.col("doc_id").alias("row_id"))
-    return rows.join(leaks, "row_id", "left_anti").select(docs.columns)
+    return rows.join(leaks, "row_id", "left_anti").select("doc.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or thin documents until the sources have their target shares."""
     rows = with_row_ids(docs)
     copies = mix_sources(rows, jobs.SOURCE_WEIGHTS, id_col="row_id")
-    return repeat_documents(rows, copies, id_col="row_id").select(docs.columns)
+    return repeat_documents(rows, copies, id_col="row_id").select("doc.*")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
