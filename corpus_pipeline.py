@@ -20,14 +20,14 @@ from manaflow.session import work_dir
 
 
 def with_row_ids(docs: DataFrame) -> DataFrame:
-    """(row_id, doc_id, text, source, doc): the whole row as ``doc``, with an id shared only by equal rows.
+    """(row_id, doc_id, text, doc): the whole row as ``doc``, with an id shared only by equal rows.
 
     ``doc_id`` may be null or stand for several texts, and further columns may have any name and type.
     """
     whole = {f.name: F.col("`" + f.name.replace("`", "``") + "`") for f in docs.schema.fields}
     # Maps have no hash; their JSON form has.
     hashed = [F.to_json(F.struct(whole[f.name])) if "map<" in f.dataType.simpleString() else whole[f.name] for f in docs.schema.fields]
-    return docs.select(F.xxhash64(*hashed).alias("row_id"), "doc_id", "text", "source", F.struct(*whole.values()).alias("doc"))
+    return docs.select(F.xxhash64(*hashed).alias("row_id"), "doc_id", "text", F.struct(*whole.values()).alias("doc"))
 
 
 def texts_by_row(rows: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str)
 def mix_by_source(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Repeat or thin documents until the sources have their target shares."""
     rows = with_row_ids(docs)
-    copies = mix_sources(rows, jobs.SOURCE_WEIGHTS, id_col="row_id")
+    copies = mix_sources(rows, jobs.SOURCE_WEIGHTS, id_col="row_id", source_col="doc.source")
     return repeat_documents(rows, copies, id_col="row_id").select("doc.*")
 
 
