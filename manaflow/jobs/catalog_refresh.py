@@ -54,7 +54,8 @@ def refresh_catalog(spark: SparkSession, loads: dict[str, DataFrame], root: str)
         merged[feed] = materialize(newest(known.join(mentioned, key, "left_semi").unionByName(loads[feed], allowMissingColumns=True)))
         rest[feed] = known.join(mentioned, key, "left_anti")
 
-    after = catalog_of(merged["printings"], merged["combo_cards"])
+    # Stored first: the comparison below names every column several times, and each mention would repeat all rules behind it.
+    after = materialize(catalog_of(merged["printings"], merged["combo_cards"]))
     before = catalog.read() if catalog.exists() else after.limit(0)
     values = [c for c in after.columns if c != "oracle_id"]
     old = before.select("oracle_id", F.struct(*values).alias("old"))

@@ -9,13 +9,15 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from manaflow.jobs import catalog_refresh as C
 from manaflow.jobs import reports
+from manaflow.operators.materialize import materialize
 from manaflow.plans.decks import cheapest_combo_per_effect, combos_for_collection
 from manaflow.plans.feeds import cards_rotated_out, feed_disagreements
 from manaflow.plans.templates import cards_matching_templates, search_predicate
-from manaflow.schemas import PRIMARY_FORMATS
+from manaflow.schemas import COMBO_CARD_SCHEMA, PRIMARY_FORMATS, PRINTING_SCHEMA
 from manaflow.sources.raw import Feeds
 
 # Made-up cards: id, type, text, cost, power, keywords, colours.
@@ -138,6 +140,29 @@ def test_catalog_refresh_equals_a_rebuild(spark, odd_dir, scratch):
     assert again.count() == 0 and C.VersionedTable(spark, f"{scratch}/catalog").count() == len(rebuilt)
 
 
+def test_catalog_refresh_compares_stored_cards(spark, scratch, monkeypatch):
+    """No plan repeats the catalog's rules for every column that is compared."""
+    stamps = [T.StructField("_loaded_at", T.TimestampNTZType()), T.StructField("_partition_date", T.DateType())]
+
+    def load(schema, *cards):
+        rows = [{"_loaded_at": dt.datetime(2026, 1, 1), "_partition_date": dt.date(2026, 1, 1), **card} for card in cards]
+        full = T.StructType(stamps + [field for field in schema.fields if not field.name.startswith("_")])
+        return spark.createDataFrame([tuple(row.get(name) for name in full.fieldNames()) for row in rows], full)
+
+    sizes = []
+
+    def measured(df):
+        sizes.append(len(df._jdf.queryExecution().optimizedPlan().toString()))
+        return materialize(df)
+
+    monkeypatch.setattr(C, "materialize", measured)
+    # Made-up cards.
+    loads = {"printings": load(PRINTING_SCHEMA, {"id": "p1", "oracle_id": "a", "name": "A"}, {"id": "p2", "oracle_id": "b", "name": "B"}),
+             "combo_cards": load(COMBO_CARD_SCHEMA)}
+    assert {(r.oracle_id, r.change) for r in C.refresh_catalog(spark, loads, scratch).collect()} == {("a", "inserted"), ("b", "inserted")}
+    assert max(sizes) < 100_000
+
+
 @pytest.mark.parametrize("job", [reports.cards_matching_templates, reports.cheapest_combo_per_effect, reports.feed_disagreements,
                                  reports.card_format_rotation_forecast])
 def test_jobs_run_on_odd_tables(spark, odd_dir, job):
