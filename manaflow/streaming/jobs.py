@@ -6,7 +6,8 @@ checkpoint: it drains what has arrived and stops, and a later run resumes
 from the checkpoint, so a job stopped at any point neither loses nor repeats
 rows. Results that are upserted by key are kept in versioned tables (see
 :mod:`manaflow.sources.tables`); re-applying a replayed micro-batch is
-idempotent.
+idempotent. ``files_per_trigger`` is how many files a micro-batch takes; set it
+to the number of files that arrive together.
 """
 
 from __future__ import annotations
@@ -63,14 +64,14 @@ def upsert_by_key(table: VersionedTable, batch: DataFrame, keys: Sequence[str],
 # ---------------------------------------------------------------- landing
 
 def stream_ingest(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str
+    spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Land every arriving record, flattened, into a table partitioned by load date.
 
     The file sink commits each micro-batch with the checkpoint, so restarts
     land no row twice; late rows are landed like any other.
     """
-    stream = landing_form(read_arrivals(spark, landing_dir, schema))
+    stream = landing_form(read_arrivals(spark, landing_dir, schema, files_per_trigger))
     _drain(
         stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
         .partitionBy("_partition_date").option("path", target)
@@ -81,10 +82,10 @@ def stream_ingest(
 # ---------------------------------------------------------------- latest prices
 
 def stream_latest_prices(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str
+    spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Keep each printing's newest USD price; an older or equal stamp never replaces it."""
-    rows = read_arrivals(spark, landing_dir, schema)
+    rows = read_arrivals(spark, landing_dir, schema, files_per_trigger)
     latest = rows.select("id", "_loaded_at", usd_of(rows).alias("usd")).groupBy("id").agg(
         F.max_by(F.struct("_loaded_at", "usd"), F.col("_loaded_at")).alias("v")
     ).select("id", "v._loaded_at", "v.usd")
@@ -99,14 +100,14 @@ def stream_latest_prices(
 # ---------------------------------------------------------------- load counts
 
 def stream_load_counts(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str
+    spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Rows and distinct ids per load date as the feed streams in, late rows included.
 
     Streaming state keeps a running row count per (date, id); each micro-batch
     upserts the changed counts, and the per-date figures are sums over them.
     """
-    rows = read_arrivals(spark, landing_dir, schema)
+    rows = read_arrivals(spark, landing_dir, schema, files_per_trigger)
     per_key = rows.groupBy("_partition_date", "id").agg(F.count(F.lit(1)).alias("rows"))
     table = VersionedTable(spark, target)
     _drain(
@@ -164,11 +165,11 @@ def track_two_newest(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 
 
 def stream_combo_popularity(
-    spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str
+    spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Each combo's popularity at its newest load and the change from its previous load."""
     ship_package(spark)
-    rows = read_arrivals(spark, landing_dir, schema).select("id", "_loaded_at", "popularity")
+    rows = read_arrivals(spark, landing_dir, schema, files_per_trigger).select("id", "_loaded_at", "popularity")
     tracked = rows.groupBy("id").applyInPandasWithState(
         track_two_newest, POPULARITY_OUT, POPULARITY_STATE, "update", GroupStateTimeout.NoTimeout
     )
