@@ -44,6 +44,15 @@ def test_latest_prices_ignore_late_older_rows(spark, scratch):
     assert out["c"] == (3, None)
 
 
+def test_files_that_arrive_together_are_merged_at_once(spark, scratch):
+    landing, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _deliver(spark, landing, FIRST, 1)
+    _deliver(spark, landing, SECOND, 2)
+    out = ST.stream_latest_prices(spark, landing, _schema(spark), target, ckpt, files_per_trigger=2)
+    assert {r.id: r._loaded_at.day for r in out.collect()} == {"a": 2, "b": 2, "c": 3}
+    assert ST.VersionedTable(spark, target).versions() == [1]
+
+
 def test_load_counts_include_late_rows(spark, scratch):
     landing, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _deliver(spark, landing, FIRST, 1)
