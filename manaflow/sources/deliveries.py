@@ -2,7 +2,8 @@
 
 A bulk file is one array or has a record per line. A paged feed comes as
 envelopes (count, next, results), again one in a file or one per line. The
-first characters of a file tell which form it has. Records are read with a
+first characters of a file tell which form it has. Files may be compressed if
+their names say so (``.gz``). Records are read with a
 declared schema, and one that does not fit it is an error, so nothing is
 dropped or turned into NULL on the way.
 """
@@ -39,7 +40,11 @@ def one_value_per_line(spark: SparkSession, path: str) -> bool:
     """True for a file of complete objects on lines of their own, False for an array or an object over several lines."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    stream = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(jpath)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    stream = jpath.getFileSystem(conf).open(jpath)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(jpath)
+    if codec is not None:
+        stream = codec.createInputStream(stream)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     try:
         code = reader.read()

@@ -10,6 +10,7 @@ import pytest
 
 from manaflow.jobs.json_feeds import land_json_feeds, load_json_feeds, published_lookup
 from manaflow.schemas import MANIFEST_SCHEMA
+from manaflow.sources.deliveries import delivered_files, one_value_per_line, read_delivery
 
 LOADS = ["20260105T060000000000", "20260205T060000000123", "20260305T060000000000"]
 # Made-up cards and combos with odd texts.
@@ -86,3 +87,11 @@ def test_published_tables_are_found_by_name(spark, scratch, manifest):
         assert len(lookup) == 2 * len(COMBOS) and {r.oracle_id for r in lookup} == {"c0", "c1"}
         assert spark.sql("SELECT count(*) FROM json_test.mart_card_catalog").first()[0] == len(CARDS)
         assert spark.sql("SELECT status FROM json_test.bulk_fetches WHERE download_uri IS NULL").first()[0] == "missing_file"
+
+
+def test_compressed_files(spark, scratch):
+    # Made-up records.
+    rows = spark.range(3).selectExpr("id", "concat('card ', id) as name")
+    rows.write.json(f"{scratch}/cards/load=20260101T000000000000", compression="gzip")
+    assert all(one_value_per_line(spark, path) for path in delivered_files(spark, f"{scratch}/cards"))
+    assert sorted((r.id, r.name) for r in read_delivery(spark, f"{scratch}/cards", rows.schema).collect()) == [(0, "card 0"), (1, "card 1"), (2, "card 2")]
