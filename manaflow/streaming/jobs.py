@@ -12,17 +12,14 @@ to the number of files that arrive together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from manaflow.operators.dedup import latest_per_key
 from manaflow.plans.reports import usd_of
-from manaflow.session import ship_package
 from manaflow.sources.landing import landing_form
 from manaflow.sources.tables import VersionedTable
 
@@ -125,57 +122,36 @@ def load_counts(per_key: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- popularity
 
-POPULARITY_OUT = T.StructType([
-    T.StructField("id", T.StringType()), T.StructField("_loaded_at", T.TimestampNTZType()),
-    T.StructField("popularity", T.LongType()), T.StructField("prev_popularity", T.LongType()),
-    T.StructField("delta", T.LongType()),
-])
-POPULARITY_STATE = T.StructType([
-    T.StructField("newest", T.LongType()), T.StructField("newest_pop", T.LongType()),
-    T.StructField("prev", T.LongType()), T.StructField("prev_pop", T.LongType()),
-])
-
-
-def _nullable(v):
-    return None if v is None or pd.isna(v) else int(v)
+def two_newest_loads(rows: DataFrame) -> DataFrame:
+    """Each id's newest load and the one before it (by stamp), with their popularity."""
+    by_stamp = Window.partitionBy("id").orderBy(F.col("_loaded_at").desc())
+    paired = rows.dropDuplicates(["id", "_loaded_at"]).select(
+        "id", "_loaded_at", "popularity",
+        F.lead("_loaded_at").over(by_stamp).alias("prev_loaded_at"), F.lead("popularity").over(by_stamp).alias("prev_popularity"),
+        F.row_number().over(by_stamp).alias("_rank"),
+    )
+    return paired.filter("_rank = 1").drop("_rank")
 
 
-def track_two_newest(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep a combo's two newest loads (by stamp) and their popularity.
+def merge_popularity(table: VersionedTable, batch: DataFrame) -> None:
+    """Merge arriving (id, _loaded_at, popularity) rows into the two newest loads kept per id.
 
-    A row older than both, or a copy of a kept load, changes nothing, so the
-    order in which loads arrive does not matter.
+    A row older than both, or a copy of a kept load, changes nothing, so
+    neither the order in which loads arrive nor a replayed batch matters.
     """
-    newest, newest_pop, prev, prev_pop = state.get if state.exists else (None, None, None, None)
-    for pdf in batches:
-        stamps = pdf["_loaded_at"].astype("int64")
-        for ts, pop in zip(stamps, pdf["popularity"]):
-            ts, pop = int(ts), _nullable(pop)
-            if newest is None or ts > newest:
-                newest, newest_pop, prev, prev_pop = ts, pop, newest, newest_pop
-            elif ts < newest and (prev is None or ts > prev):
-                prev, prev_pop = ts, pop
-    state.update((newest, newest_pop, prev, prev_pop))
-    delta = newest_pop - prev_pop if newest_pop is not None and prev_pop is not None else None
-    yield pd.DataFrame({
-        "id": [key[0]], "_loaded_at": [pd.Timestamp(newest)],
-        "popularity": pd.array([newest_pop], dtype="Int64"), "prev_popularity": pd.array([prev_pop], dtype="Int64"),
-        "delta": pd.array([delta], dtype="Int64"),
-    })
+    if table.exists():
+        kept = table.read()
+        previous = kept.filter("prev_loaded_at is not null").select("id", "prev_loaded_at", "prev_popularity")
+        batch = kept.select("id", "_loaded_at", "popularity").union(previous).union(batch)
+    table.write_version(two_newest_loads(batch))
 
 
 def stream_combo_popularity(
     spark: SparkSession, landing_dir: str, schema: T.StructType, target: str, checkpoint: str, files_per_trigger: int = 1
 ) -> DataFrame:
     """Each combo's popularity at its newest load and the change from its previous load."""
-    ship_package(spark)
-    rows = read_arrivals(spark, landing_dir, schema, files_per_trigger).select("id", "_loaded_at", "popularity")
-    tracked = rows.groupBy("id").applyInPandasWithState(
-        track_two_newest, POPULARITY_OUT, POPULARITY_STATE, "update", GroupStateTimeout.NoTimeout
-    )
+    rows = read_arrivals(spark, landing_dir, schema, files_per_trigger).select("id", "_loaded_at", F.col("popularity").cast("long").alias("popularity"))
     table = VersionedTable(spark, target)
-    _drain(
-        tracked.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, _: upsert_by_key(table, df, ["id"]))
-    )
-    return table.read()
+    _drain(rows.writeStream.option("checkpointLocation", checkpoint).foreachBatch(lambda df, _: merge_popularity(table, df)))
+    delta = (F.col("popularity") - F.col("prev_popularity")).alias("delta")
+    return table.read().select("id", "_loaded_at", "popularity", "prev_popularity", delta)

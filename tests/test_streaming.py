@@ -75,6 +75,14 @@ def test_popularity_orders_loads_by_stamp(spark, scratch):
     assert out["c"] == (None, None, None)
 
 
+def test_replayed_popularity_changes_nothing(spark, scratch):
+    table = ST.VersionedTable(spark, f"{scratch}/out")
+    for rows in (FIRST, SECOND, SECOND, FIRST):
+        ST.merge_popularity(table, spark.createDataFrame(rows, SCHEMA).select("id", "_loaded_at", "popularity"))
+    out = {r.id: (r._loaded_at.day, r.popularity, r.prev_popularity) for r in table.read().collect()}
+    assert out == {"a": (2, 5, 3), "b": (2, 1, None), "c": (3, None, None)}
+
+
 def test_ingest_lands_every_row_once(spark, scratch):
     landing, target, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _deliver(spark, landing, FIRST, 1)
