@@ -109,6 +109,14 @@ def test_frequent_sets_and_rules_match_brute_force(spark):
         assert rules[k][0] == want[k][0] and abs(rules[k][1] - want[k][1]) < 1e-12 and abs(rules[k][2] - want[k][2]) < 1e-9
 
 
+def test_frequent_sets_mined_in_several_shares(spark, monkeypatch):
+    monkeypatch.setattr(C, "BASKETS_PER_TASK", 2)
+    df = spark.createDataFrame([(f"v{i}", b) for i, b in enumerate(BASKETS)], "variant_id string, items array<string>")
+    sets = C.frequent_item_sets(df, 2)
+    assert {tuple(sorted(r["items"])): r.freq for r in sets.collect()} == brute_itemsets(BASKETS, 2)
+    assert sets.rdd.getNumPartitions() == 4
+
+
 def test_distinct_estimate_within_five_percent(spark, small_dir):
     printings = read_raw(spark, small_dir, "printings")
     est = {r.set: r.approx_cards for r in A.approx_distinct_cards_per_set(printings).collect()}
