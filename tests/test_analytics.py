@@ -57,6 +57,12 @@ def test_pagerank_matches_brute_force(spark):
     assert abs(sum(got.values()) - 1) < 1e-9
 
 
+def test_pagerank_settles_in_few_rounds(spark):
+    ranks = cooccurrence_pagerank(memberships(spark), "variant_id", "oracle_id", max_rounds=70).collect()
+    want = brute_pagerank(MEMBERS)
+    assert all(abs(r.rank - want[r.oracle_id]) <= 1e-9 for r in ranks) and len(ranks) == len(want)
+
+
 def test_components_match_union_find(spark):
     got = {r.oracle_id: (r.component, r.component_size) for r in
            connected_components(memberships(spark), "variant_id", "oracle_id").collect()}
