@@ -30,6 +30,9 @@ HUB_ROUNDS = 3
 # Members of a bucket that are compared with one another at once; bounds the memory of a task, not the pairs.
 CHUNK = 512
 ROWS_PER_TASK = 250_000
+SLOTS = 1 << 22
+# From so many pairs a text on, sets are cheaper to make than sketches are to compare.
+CROWDED = 50
 SLACK = 0.15
 _SEEDS = mix64(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
@@ -80,6 +83,12 @@ def _sketches(texts: list[str | None]) -> dict[str, list]:
     }
 
 
+def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct hashes are at least ``percent`` similar."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The (a, b) pairs that can be ``percent`` similar by their sketches.
 
@@ -118,9 +127,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column("ta"), batch.column("tb")):
-                sa, sb = shingles(left.as_py()), shingles(right.as_py())
-                common = len(np.intersect1d(sa, sb, assume_unique=True))
-                keep.append(100 * common >= percent * (len(sa) + len(sb) - common))
+                keep.append(similar(shingles(left.as_py()), shingles(right.as_py()), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     paired = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
@@ -187,13 +194,44 @@ def _index_pairs(chunk: np.ndarray, low: np.ndarray, high: np.ndarray, ends: lis
         yield np.concatenate(ones), np.concatenate(others)
 
 
-def _likely_apart(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """(a, b): all pairs of a bucket's members from different components that can be ``percent`` similar.
+def _shared(sets: list[np.ndarray]) -> np.ndarray:
+    """For each set, at least the number of its hashes that any other of the sets holds too.
+
+    Hashes are counted by their last bits, so memory does not follow the sets.
+    """
+    counts = np.zeros(SLOTS, np.uint8)
+    slots = [(s & np.uint64(SLOTS - 1)).astype(np.int64) for s in sets]
+    for places in slots:
+        once = np.unique(places)
+        counts[once] = np.minimum(counts[once] + 1, 2)
+    return np.array([np.count_nonzero(counts[places] > 1) for places in slots], int)
+
+
+class _Parts:
+    """Which components are one, as far as a task knows."""
+
+    def __init__(self, parts: np.ndarray):
+        self.upper = {part: part for part in parts.tolist()}
+
+    def top(self, part: int) -> int:
+        while self.upper[part] != part:
+            self.upper[part] = part = self.upper[self.upper[part]]
+        return part
+
+    def join(self, a: int, b: int) -> None:
+        self.upper[self.top(a)] = self.top(b)
+
+
+def _linked_in_blocks(members: DataFrame, sketches: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between a bucket's members from different components, enough of them to connect all that are linked.
 
     Members are dealt into chunks, and every two chunks of a bucket meet in one
-    block. There all sketches are compared at once and only likely pairs leave,
-    so what travels grows with members times chunks, not with pairs. A pair
-    that shares several buckets is judged in the first of them.
+    block with their texts. There all sketches are compared at once. Of the
+    likely pairs, those with too many shingles that nobody else in the block has
+    are out, and the others are confirmed on their full sets unless links found
+    before connect them already. So only as many rows leave as there are
+    components to join, however many pairs a block has. A pair that shares
+    several buckets is judged in the first of them.
     """
     floor = percent / 100 - SLACK
 
@@ -203,37 +241,63 @@ def _likely_apart(members: DataFrame, sketches: DataFrame, percent: int) -> Data
             table = pa.Table.from_batches([batch])
             waiting = table if waiting is None else pa.concat_tables([waiting, table]).combine_chunks()
             ends = _block_ends(waiting)
-            yield from likely(waiting.slice(0, ends[-2]), ends[:-1])
+            yield from linked(waiting.slice(0, ends[-2]), ends[:-1])
             waiting = waiting.slice(ends[-2])  # the last block may go on in the next batch
         if waiting is not None and len(waiting):
-            yield from likely(waiting, _block_ends(waiting))
+            yield from linked(waiting, _block_ends(waiting))
 
-    def likely(table, ends):
+    def linked(table, ends):
         if not len(table):
             return
         ids, part, size, band, chunk, low, high = (table.column(c).to_numpy() for c in ("doc_id", "part", "size", "band", "chunk", "low", "high"))
         registers = np.frombuffer(b"".join(table.column("registers").to_pylist()), np.uint16).reshape(len(ids), BANDS, ROWS)
+        parts, texts, flat = _Parts(part), table.column("text"), registers.reshape(len(ids), -1)
         for one, other in _index_pairs(chunk, low, high, ends):
             fits = (part[one] != part[other]) & (100 * np.minimum(size[one], size[other]) >= percent * np.maximum(size[one], size[other]))
             one, other = one[fits], other[fits]
+            if len(one) > CROWDED * len(ids):
+                one, other, _ = possible(texts, one, other)
+            near = [np.zeros((3, 0))]
             for start in range(0, len(one), 1 << 14):
                 i, j = one[start : start + (1 << 14)], other[start : start + (1 << 14)]
                 first = (registers[i] == registers[j]).all(axis=2).argmax(axis=1) == band[i]
                 i, j = i[first], j[first]
-                flat = registers.reshape(len(ids), -1)
-                near = estimate(flat[i], flat[j], size[i].astype(float), size[j].astype(float)) >= floor
-                a, b = ids[i[near]], ids[j[near]]
-                yield pa.RecordBatch.from_pydict({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+                likeness = estimate(flat[i], flat[j], size[i].astype(float), size[j].astype(float))
+                near.append(np.stack([i, j, likeness])[:, likeness >= floor])
+            one, other, likeness = np.concatenate(near, axis=1)
+            likeliest = np.argsort(-likeness, kind="stable")
+            one, other, sets = possible(texts, one[likeliest].astype(int), other[likeliest].astype(int))
+            found = []
+            for i, j in zip(one.tolist(), other.tolist()):
+                a, b = part[i].item(), part[j].item()
+                if parts.top(a) != parts.top(b) and similar(sets[i], sets[j], percent):
+                    parts.join(a, b)
+                    found.append((i, j))
+            if found:
+                i, j = np.array(found).T
+                yield pa.RecordBatch.from_pydict({"a": np.minimum(ids[i], ids[j]), "b": np.maximum(ids[i], ids[j])})
+
+    def possible(texts, one, other):
+        """The pairs whose texts have enough shingles that occur in others, and the sets of all these texts."""
+        rows = np.unique(np.concatenate([one, other])).tolist()
+        sets = {row: shingle_set((texts[row].as_py() or "").encode("utf-8", "replace")) for row in rows}
+        sizes, common = np.zeros(len(texts), int), np.zeros(len(texts), int)
+        sizes[rows], common[rows] = [len(s) for s in sets.values()], _shared(list(sets.values()))
+        enough = (100 + percent) * np.minimum(common[one], common[other]) >= percent * (sizes[one] + sizes[other])
+        return one[enough], other[enough], sets
 
     chunks = F.ceil(F.col("mates") / CHUNK).cast("int")
-    dealt = members.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks).cast("int")).withColumn(
+    dealt = members.drop("size").withColumn("chunk", F.pmod(F.xxhash64("doc_id"), chunks).cast("int")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), chunks - 1)))
     band = F.expr("array_position(bands, bucket) - 1").alias("band")
-    blocks = dealt.join(sketches.select("doc_id", "registers", "bands"), "doc_id").select(
+    wanted = small_side(materialize(members.select("doc_id").distinct()))
+    texts = docs.join(wanted, "doc_id", "left_semi").repartition("doc_id").dropDuplicates(["doc_id", "text"])
+    sketched = sketches.join(wanted, "doc_id", "left_semi").select("doc_id", F.col("n_shingles").alias("size"), "registers", "bands")
+    blocks = dealt.join(sketched, "doc_id").select(
         "bucket", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"), "chunk", "doc_id", "size", "part", band, "registers"
-    )
+    ).filter("band >= 0").join(texts, "doc_id")
     together = blocks.repartition("bucket", "low", "high").sortWithinPartitions("bucket", "low", "high")
-    return together.mapInArrow(run, "a bigint, b bigint").distinct()
+    return together.mapInArrow(run, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
@@ -244,10 +308,10 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     without words have an empty set and no links. Rows that share an id are
     one document, and rows without an id have no component.
 
-    Equal sets are settled by one aggregate. In each bucket of candidates all
-    members are then compared with one of them, a few times over; most groups
-    are connected by that. What remains are pairs from different components,
-    and all of these are compared, so no candidate is left out.
+    Equal sets are settled by one aggregate. In each large bucket of candidates
+    all members are then compared with one of them, a few times over; most
+    groups are connected by that. What remains are pairs from different
+    components, and all of these are compared, so no candidate is left out.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     schema = "doc_id bigint, n_shingles bigint, set_key bigint, set_sum bigint, registers binary, bands array<bigint>"
@@ -263,18 +327,20 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
 
     links = copies.filter("doc_id <> first_id").toDF("a", "b")
     members = _stored(_open_buckets(members))
-    for turn in range(HUB_ROUNDS + 1):
-        if turn < HUB_ROUNDS:
-            likely = materialize(_likely(_with_hub(members, turn, percent), chosen, percent))
-        else:
-            likely = materialize(_likely_apart(members, chosen, percent))
-        links = _stored(links.union(_confirmed(likely, texts, percent)))
+    for turn in range(HUB_ROUNDS):
+        large = members.filter(F.col("mates") > CHUNK)
+        if large.isEmpty():
+            break
+        likely = materialize(_likely(_with_hub(large, turn, percent), chosen, percent))
+        found = materialize(_confirmed(likely, texts, percent))
+        if found.isEmpty():
+            break
+        links = _stored(links.union(found))
         labels = linked_components(links, "a", "b").toDF("doc_id", "component")
-        if turn < HUB_ROUNDS:
-            placed = members.join(labels, "doc_id", "left").select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("part"))
-            members = _stored(_open_buckets(placed))
-            if members.isEmpty():
-                break
+        placed = members.join(labels, "doc_id", "left").select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("part"))
+        members = _stored(_open_buckets(placed))
+    links = _stored(links.union(_linked_in_blocks(members, chosen, texts, percent)))
+    labels = linked_components(links, "a", "b").toDF("doc_id", "component")
     return sketches.select("doc_id", "n_shingles").join(labels, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )

@@ -53,10 +53,11 @@ def words_of(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
 
-@pytest.mark.parametrize("hub_rounds, chunk", [(3, 512), (0, 3)])
-def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, hub_rounds, chunk):
+@pytest.mark.parametrize("hub_rounds, chunk, crowded", [(3, 512, 50), (0, 3, 50), (3, 3, 0)])
+def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, hub_rounds, chunk, crowded):
     monkeypatch.setattr(near, "HUB_ROUNDS", hub_rounds)
     monkeypatch.setattr(near, "CHUNK", chunk)
+    monkeypatch.setattr(near, "CROWDED", crowded)
     sets = {}
     for i, text in texts:
         w = words_of(text)
@@ -72,6 +73,20 @@ def test_near_duplicates_match_all_pairs(spark, texts, monkeypatch, hub_rounds,
     assert near_duplicates(table(spark, [])).count() == 0
 
 
+def test_links_of_a_large_group_do_not_grow_with_its_pairs(spark, monkeypatch):
+    words = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join(words[:i] + ["x"] + words[i + 1 :])) for i in range(120)]
+    stored, sizes = near._stored, []
+
+    def counted(links):
+        sizes.append(links.count())
+        return stored(links)
+
+    monkeypatch.setattr(near, "_stored", counted)
+    assert {r["component_id"] for r in near_duplicates(table(spark, rows)).collect()} == {0}
+    assert 119 <= sizes[-1] < 120 * 119 / 2 / 4
+
+
 def test_pipeline_drops_near_copies_from_80_percent(spark):
     # 54 words have 50 shingles; one changed word in the middle leaves 45 of 55, two far apart 40 of 60.
     words = [f"w{i}" for i in range(54)]
