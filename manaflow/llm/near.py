@@ -333,9 +333,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             break
         likely = materialize(_likely(_with_hub(large, turn, percent), chosen, percent))
         found = materialize(_confirmed(likely, texts, percent))
-        if found.isEmpty():
-            break
         links = _stored(links.union(found))
+        if 10 * found.count() <= likely.count():
+            break  # too few links to place all members anew
         labels = linked_components(links, "a", "b").toDF("doc_id", "component")
         placed = members.join(labels, "doc_id", "left").select("bucket", "doc_id", "size", F.coalesce("component", "doc_id").alias("part"))
         members = _stored(_open_buckets(placed))
